@@ -1,0 +1,22 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a side may have to be broadcast by ``bounded_broadcast``.
+DEFAULT_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+
+    The size is checked with a bounded count (``limit(max_rows + 1)``), so the
+    check itself never scans more than needed.  A larger side is returned
+    unmarked and the planner (with adaptive execution) picks a shuffled join.
+    Use it for dimension-like sides whose size is bounded by the calendar or a
+    code list but not formally by the data.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
