@@ -1,0 +1,46 @@
+"""Per-split feature bins: candidate split thresholds from approximate
+quantiles of each split's training rows, and binned feature arrays."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def split_key():
+    return (F.col("repeat") * F.lit(100000) + F.col("fold")).cast("long")
+
+
+def thresholds(train: DataFrame, bins: int = 32) -> dict[tuple[int, int], list[float]]:
+    """``{(key, feature): sorted distinct thresholds}``.  Collected to the
+    driver: its size is bounded by splits × features × bins."""
+    probs = F.array(*[F.lit(i / bins) for i in range(1, bins)])
+    long = train.select(split_key().alias("key"), F.posexplode("x").alias("j", "v"))
+    rows = (long.groupBy("key", "j")
+            .agg(F.percentile_approx("v", probs, 10000).alias("q"), F.min("v").alias("lo"),
+                 F.max("v").alias("hi")).collect())
+    out = {}
+    for r in rows:
+        cuts = sorted({float(c) for c in r["q"]})
+        # The maximum is never a useful threshold (nothing lies to its right).
+        out[(r["key"], r["j"])] = [c for c in cuts if c < r["hi"]]
+    return out
+
+
+def threshold_table(spark, cuts: dict[tuple[int, int], list[float]]) -> DataFrame:
+    rows = [(k, j, i, t) for (k, j), ts in cuts.items() for i, t in enumerate(ts)]
+    return spark.createDataFrame(rows, "key long, j int, i int, t double")
+
+
+def binned(rows: DataFrame, cuts_df: DataFrame) -> DataFrame:
+    """Add ``bins``: per feature, the number of thresholds below the value
+    (so ``x_j <= t_i`` exactly when ``bins[j] <= i``).  The thresholds table
+    (splits × features × bins rows) is broadcast."""
+    per_key = (cuts_df.groupBy("key", "j").agg(F.array_sort(F.collect_list("t")).alias("ts"))
+               .groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("j", "ts")))
+                                   .alias("tmap")))
+    keyed = rows.withColumn("key", split_key())
+    joined = keyed.join(F.broadcast(per_key), "key", "left")
+    bins = F.transform("x", lambda v, j: F.size(F.filter(
+        F.coalesce(F.col("tmap")[j], F.array().cast("array<double>")), lambda t: t < v)))
+    return joined.withColumn("bins", bins).drop("tmap")

@@ -15,6 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
 from .folds import kfold
 from .scaling import apply_scaler, fold_scaler
 
@@ -33,8 +34,7 @@ class Splits:
     feature_names: list[str]
 
     def unpersist(self) -> None:
-        self.train.unpersist()
-        self.evaluate.unpersist()
+        """Checkpointed tables need no unpersisting; kept for symmetry."""
 
 
 def _finish(df: DataFrame, features) -> DataFrame:
@@ -49,8 +49,11 @@ def split_tables(data: DataFrame, features, k: int = 4, repeats: int = 1, seed:
     """Lay out the ``k``-fold × ``repeats`` splits of ``data`` (one row per loan
     with ``loan_id``, ``class`` and the feature columns)."""
     features = list(features)
+    shared_dir(data.sparkSession)
     folded = kfold(data.select("loan_id", "class", *features), k, repeats, seed)
-    folded = folded.withColumnRenamed("fold", "own_fold").persist()
+    # Checkpoints cut the lineage back to the raw tables: every fit and every
+    # boosting round would otherwise re-analyse the whole feature pipeline.
+    folded = folded.withColumnRenamed("fold", "own_fold").checkpoint()
     others = F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda f: f != F.col("own_fold"))
     train = folded.withColumn("fold", F.explode(others))
     test = folded.withColumn("fold", F.col("own_fold")).withColumn("split", F.lit("test"))
@@ -58,10 +61,10 @@ def split_tables(data: DataFrame, features, k: int = 4, repeats: int = 1, seed:
     if score_train:
         evaluate = test.unionByName(train.withColumn("split", F.lit("train")))
     if scale:
-        stats = fold_scaler(folded.withColumnRenamed("own_fold", "fold"), features).persist()
+        stats = fold_scaler(folded.withColumnRenamed("own_fold", "fold"), features)
         train = apply_scaler(train, stats, features)
         evaluate = apply_scaler(evaluate, stats, features)
-    train = _finish(train, features).persist()
-    evaluate = _finish(evaluate, features).persist()
+    train = _finish(train, features).checkpoint()
+    evaluate = _finish(evaluate, features).checkpoint()
     keys = [(r, f) for r in range(repeats) for f in range(k)]
     return Splits(train, evaluate, keys, features)
