@@ -29,6 +29,12 @@ def account_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.account_summary(monthly_stats(ledger_of(spark, data_dir)))
 
 
+def flatten_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-account summary as one wide row per account: a column
+    ``{metric}_{stat}`` for each monthly metric and statistic."""
+    return RP.flatten_summary(account_summary_query(spark, data_dir))
+
+
 def good_cohort_monthly(spark: SparkSession, data_dir: str, panel: DataFrame) -> DataFrame:
     good = loans_with_status(spark, data_dir, "A", "C")
     return RP.cohort_monthly(panel, good, skip=6)

@@ -33,17 +33,21 @@ def build_session(master: str | None = None, app_name: str = "ledgerlens",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
-    It is the session's ``spark.checkpoint.dir``; the Spark context's checkpoint
+    It is the session's ``spark.checkpoint.dir``, or else the folder already
+    given to ``SparkContext.setCheckpointDir``; the Spark context's checkpoint
     directory is pointed at it when it is not yet set.  Jobs never fall back to
     a machine-local folder, because executors on other hosts could not read it.
     """
+    sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
+    current = sc._jsc.sc().getCheckpointDir()
+    if not path and current.isDefined():
+        path = current.get()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a folder every executor can reach")
-    jsc = spark.sparkContext._jsc.sc()
-    if jsc.getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(path)
+    if current.isEmpty():
+        sc.setCheckpointDir(path)
     return path
 
 

@@ -18,8 +18,10 @@ def data_dir(scale: str = "sf0.01") -> str:
 def spark():
     conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
     session = build_session("local[8]", app_name="ledgerlens-tests", conf=conf)
+    # The cluster names the shared folder in spark.checkpoint.dir; a local test
+    # run without it gets a fresh folder of its own.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
