@@ -129,9 +129,15 @@ class Perceptron(Classifier):
     name = "mlp"
 
     def __init__(self, hidden: int = 200, max_iter: int = 1000, seed: int = 0,
-                 inputs: int = 47):
+                 inputs: int | None = None):
         self.hidden, self.max_iter, self.seed, self.inputs = hidden, max_iter, seed, inputs
 
+    def score(self, splits: Splits) -> DataFrame:
+        # The input layer is as wide as the feature vector unless set.
+        if self.inputs is None:
+            self.inputs = len(splits.feature_names)
+        return super().score(splits)
+
     def estimator(self, train_rows):
         return MultilayerPerceptronClassifier(layers=[self.inputs, self.hidden, 2],
                                               maxIter=self.max_iter, seed=self.seed,
