@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +12,9 @@ from ..functions.codes import decode_operation, decode_purpose, decode_type, sig
 from ..functions.dates import calendar_parts, parse_yymmdd
 from ..operators import ledger as L
 from ..operators import monthly as M
+from ..session import table_path
 from ..sources.bank import read_table
+from ..sources.stage import stage_table
 
 
 def trans_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +26,20 @@ def ledger_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.normalize_ledger(trans_of(spark, data_dir))
 
 
+def staged_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The normalised ledger written once as a table in the shared folder and
+    read back.
+
+    Queries that use the ledger several times (panel, signatures, account
+    spans, matched postings) read this table instead of repeating the scan,
+    decoding and the de-duplicating exchange on ``trans_id`` for every use;
+    the written table also survives the loss of executors.  The table name is
+    derived from the input folder, and a rerun overwrites it.
+    """
+    digest = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:16]
+    return stage_table(ledger_of(spark, data_dir), table_path(spark, f"ledger-{digest}"))
+
+
 def parse_yymmdd_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct packed date of postings, accounts and loans, decoded."""
     packed = (trans_of(spark, data_dir).select("date")
