@@ -45,7 +45,8 @@ class Classifier:
     """Base: per-split fitting with a thread pool."""
 
     name = "classifier"
-    parallel_splits = 4
+    # Fits of small splits are bound by job scheduling, so eight run at once.
+    parallel_splits = 8
 
     def estimator(self, train_rows: int):
         raise NotImplementedError

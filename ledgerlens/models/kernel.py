@@ -49,7 +49,7 @@ class RbfSvm:
     name = "rbf_svm"
 
     def __init__(self, C: float = 10.0, gamma: float = 0.0015, components: int = 256,
-                 seed: int = 0, parallel_splits: int = 4, max_iter: int = 100):
+                 seed: int = 0, parallel_splits: int = 8, max_iter: int = 100):
         self.C, self.gamma, self.D, self.seed = C, gamma, components, seed
         self.parallel, self.max_iter = parallel_splits, max_iter
 

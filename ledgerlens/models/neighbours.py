@@ -33,7 +33,7 @@ class NearestNeighbours:
 
     name = "knn"
 
-    def __init__(self, k: int = 5, pivots: int = 32, seed: int = 0, parallel_splits: int = 4):
+    def __init__(self, k: int = 5, pivots: int = 32, seed: int = 0, parallel_splits: int = 8):
         self.k, self.pivots, self.seed, self.parallel = k, pivots, seed, parallel_splits
 
     def _score_split(self, splits: Splits, key) -> DataFrame:
