@@ -11,9 +11,18 @@ def expected_sql(name: str) -> str:
     """Independent SQL statement of what query ``name`` returns, written for
     DuckDB over the bank tables registered as views under their own names.
     It spells the semantics out literally (for example one row per calendar
-    day) and serves as an executable specification in tests."""
+    day) and serves as an executable specification in tests.  A line
+    ``-- @include other`` stands for the whole statement ``other.sql``, so a
+    statement can use another query's result as a subquery."""
     with open(_os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as fh:
-        return fh.read()
+        lines = fh.read().splitlines()
+    out = []
+    for line in lines:
+        if line.strip().startswith("-- @include "):
+            out.append(expected_sql(line.strip()[len("-- @include "):].strip()))
+        else:
+            out.append(line)
+    return "\n".join(out) + "\n"
 
 
 def has_expected_sql(name: str) -> bool:
