@@ -37,7 +37,9 @@ def read_table(spark: SparkSession, directory: str, name: str, fmt: str = "parqu
     ``fmt='parquet'`` reads ``<directory>/<name>.parquet`` and, with ``check``,
     fails when a stored column type differs from the declared one.
     ``fmt='asc'`` reads the bank's ``;``-delimited text export
-    ``<directory>/<name>.asc`` and fails on the first malformed row.
+    ``<directory>/<name>.asc`` and fails on the first malformed row; an empty
+    field, quoted or not, is read as NULL (surrounding spaces are kept, so a
+    purpose of one space stays one space).
     """
     schema = BANK_SCHEMAS[name]
     if fmt == "parquet":
