@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.lines import remove_repeated_runs
 from ledgerlens.llm.quality import fit_quality_model, quality_score
 from ledgerlens.llm.queries import GOOD_FROM, is_held_out
 from ledgerlens.llm.storage import read_table, stored
@@ -22,8 +23,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return docs.where(quality_score(F.col("text"), model) >= GOOD_FROM)
 
 
+def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Cut passages that an earlier document already has; documents that have
+    no words left by it go."""
+    cut = remove_repeated_runs(docs)
+    return cut.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S")).select(docs.columns)
+
+
 STAGES = [
     ("quality", keep_good_quality),
+    ("line dedup", cut_repeated_lines),
 ]
 
 

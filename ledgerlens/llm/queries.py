@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.lines import remove_repeated_runs
 from ledgerlens.llm.quality import fit_quality_model, quality_score
 from ledgerlens.llm.storage import read_table
 
@@ -30,3 +31,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"),
                        quality_score(F.col("text"), model).alias("score")) \
         .withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the runs of 50 words or more that an earlier place in
+    the corpus already has."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_runs(docs)
