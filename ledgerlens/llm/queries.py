@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.lines import remove_repeated_runs
+from ledgerlens.llm.mixing import mix_sources
+from ledgerlens.llm.ngram_join import ngram_components
+from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.quality import fit_quality_model, quality_score
 from ledgerlens.llm.storage import read_table
 
@@ -38,3 +41,20 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     the corpus already has."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_runs(docs)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with the group that links of at least 80% of equal word
+    5-grams put them in."""
+    return ngram_components(read_table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document in a mix of one and a half times the corpus, with
+    the sources weighted 3, 1, 2 in turn."""
+    return mix_sources(read_table(spark, data_dir, "documents")).drop("row_key")
+
+
+def packed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pieces of all documents in training windows of 4096 tokens."""
+    return pack_documents(read_table(spark, data_dir, "documents"))
