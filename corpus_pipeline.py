@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.lines import remove_repeated_runs
+from ledgerlens.llm.mixing import mix_sources, take_mix
+from ledgerlens.llm.ngram_join import one_of_each
+from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.quality import fit_quality_model, quality_score
 from ledgerlens.llm.queries import GOOD_FROM, is_held_out
 from ledgerlens.llm.storage import read_table, stored
@@ -30,9 +33,28 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     return cut.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S")).select(docs.columns)
 
 
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group that shares 80% of its word 5-grams."""
+    return one_of_each(docs)
+
+
+def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Take whole epochs and parts of the sources by their weights; a document
+    taken twice has two rows."""
+    return take_mix(docs, mix_sources(docs))
+
+
+def pack_windows(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Place the documents' tokens in training windows."""
+    return pack_documents(docs)
+
+
 STAGES = [
     ("quality", keep_good_quality),
     ("line dedup", cut_repeated_lines),
+    ("near duplicates", keep_one_of_near_duplicates),
+    ("source mix", mix_to_weights),
+    ("packing", pack_windows),
 ]
 
 

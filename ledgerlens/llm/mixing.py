@@ -28,7 +28,7 @@ def word_count(text: Column) -> Column:
 def letter_share(text: Column) -> Column:
     """Share of letters and spaces in a text, from 0.05 to 1: a plain measure
     of quality that needs no model."""
-    plain = F.length(F.regexp_replace(text, r"[^\p{L}\s]+", "")) / F.length(text)
+    plain = F.try_divide(F.length(F.regexp_replace(text, r"[^\p{L}\s]+", "")), F.length(text))
     return F.greatest(F.coalesce(plain, F.lit(0.0)), F.lit(0.05))
 
 
@@ -45,14 +45,15 @@ def source_targets(sizes: DataFrame, weights=(3, 1, 2), share: float = 1.5, most
     limited = sizes.withColumn("weight", turn.cast("double")) \
         .withColumn("most", F.lit(float(most_epochs)) * F.col("source_size"))
     # Sources fill up in the order of words per weight.  When all before one are
-    # full, ``level`` is what each unit of weight gets of the rest.
+    # full, ``level`` is what each unit of weight gets of the rest.  It is right
+    # for the first source that stays open, and falls after that one.
     everything = Window.partitionBy()
     filling = Window.orderBy(F.col("most") / F.col("weight"), "source").rowsBetween(Window.unboundedPreceding, -1)
     full = F.coalesce(F.sum("most").over(filling), F.lit(0.0))
     passed = F.coalesce(F.sum("weight").over(filling), F.lit(0.0))
     level = (share * F.sum("source_size").over(everything) - full) / (F.sum("weight").over(everything) - passed)
     levels = limited.withColumn("level", level)
-    open_level = F.min(F.when(F.col("most") > F.col("level") * F.col("weight"), F.col("level"))).over(everything)
+    open_level = F.max(F.when(F.col("most") > F.col("level") * F.col("weight"), F.col("level"))).over(everything)
     return levels.withColumn("target", F.least("most", F.coalesce(open_level * F.col("weight"), F.col("most")))) \
         .select("source", "source_size", "target")
 

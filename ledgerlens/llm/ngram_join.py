@@ -94,9 +94,9 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = grams[np.append(same, False) | np.append(False, same)] if len(grams) else grams
         common = [shared if i == 0 else shared[:0] for i in range(len(sets))]
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["text_key"], pa.array([len(s) for s in sets], pa.int64()),
+            [batch["doc_id"], batch["row_key"], pa.array([len(s) for s in sets], pa.int64()),
              pa.array(classes, pa.int64()), _lists(common)],
-            ["doc_id", "text_key", "n_shingles", "class", "common"])
+            ["doc_id", "row_key", "n_shingles", "class", "common"])
 
 
 def _first_grams(percent: int, common: np.ndarray, ranks: np.ndarray):
@@ -164,9 +164,9 @@ def _linked(docs: DataFrame, profiles: DataFrame, pairs: DataFrame, percent: int
     enough, by the sum of the overlaps of all fragments."""
     pairs = stored(pairs.distinct())
     needed = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
-    texts = profiles.join(needed, "class").groupBy("class").agg(F.min("text_key").alias("text_key")) \
-        .select("text_key").distinct()
-    sets = stored(docs.join(texts, "text_key", "left_semi").select("text")
+    texts = profiles.join(needed, "class").groupBy("class").agg(F.min("row_key").alias("row_key")) \
+        .select("row_key").distinct()
+    sets = stored(docs.join(texts, "row_key", "left_semi").select("text")
                   .mapInArrow(_fragments, "class long, fragment int, grams array<long>"))
     side_a = sets.select(F.col("class").alias("a"), "fragment", F.col("grams").alias("grams_a"))
     side_b = sets.select(F.col("class").alias("b"), "fragment", F.col("grams").alias("grams_b"))
@@ -197,17 +197,19 @@ def _between_components(shared: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def ngram_components(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
+    """``doc_id``, ``n_shingles``, ``component_id``, ``row_key`` and ``first`` of
+    every row of ``docs``.
 
     ``n_shingles`` is the size of the document's set and ``component_id`` the
-    smallest ``doc_id`` that links lead to, its own included.  A missing or
-    empty text has an empty set and no link.  Rows with equal texts link like
+    smallest ``doc_id`` that links lead to, its own included.  ``row_key`` is a
+    hash of id and text, and ``first`` marks one key of each component.  A
+    missing or empty text has an empty set and no link.  Rows with equal texts link like
     any others, also when they repeat an id; a missing id never names a
     component that has another id.
     """
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     profiles = stored(docs.mapInArrow(
-        _profiles, "doc_id long, text_key long, n_shingles long, class long, common array<long>"))
+        _profiles, "doc_id long, row_key long, n_shingles long, class long, common array<long>"))
     ranked = profiles.select(F.explode("common").alias("gram")).groupBy("gram").count() \
         .orderBy(F.desc("count"), "gram").limit(COMMON_GRAMS).toPandas()
     common = ranked["gram"].to_numpy(np.int64).view(np.uint64)
@@ -239,8 +241,20 @@ def ngram_components(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     components = connected_components(links)
     placed = profiles.join(components, profiles["class"] == components["node"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "class").alias("component"))
-    least = placed.groupBy("component").agg(F.min("doc_id").alias("least_id"))
+        "doc_id", "row_key", "n_shingles", F.coalesce("component", "class").alias("component"))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    least = placed.groupBy("component").agg(F.min(place).alias("least"))
+    alone = F.col("n_shingles") == 0
     return placed.join(least, "component").select(
-        "doc_id", "n_shingles",
-        F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("least_id")).alias("component_id"))
+        "doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("least.doc_id")).alias("component_id"),
+        "row_key", (alone | (F.col("row_key") == F.col("least.row_key"))).alias("first"))
+
+
+def one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each component, the one with the smallest
+    id.  Of repeated rows one stays."""
+    kept = ngram_components(docs, percent).where("first").select(F.col("row_key").alias("kept_key"))
+    once = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("row_key")) \
+        .join(kept, F.col("row_key") == F.col("kept_key"), "left_semi") \
+        .groupBy("row_key").agg(F.first("doc").alias("doc"))
+    return once.select("doc.*")

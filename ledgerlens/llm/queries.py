@@ -46,7 +46,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with the group that links of at least 80% of equal word
     5-grams put them in."""
-    return ngram_components(read_table(spark, data_dir, "documents"))
+    return ngram_components(read_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

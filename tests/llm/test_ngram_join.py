@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.graph import connected_components
-from ledgerlens.llm.ngram_join import ngram_components
+from ledgerlens.llm.ngram_join import ngram_components, one_of_each
 
 
 def least_reachable(ids, links):
@@ -74,6 +74,15 @@ def test_odd_rows(spark):
          (11, 1, 11), (12, 1, 12), (13, 1, 13), (2, 1, 2), (None, 1, 2)], key=str)
 
 
+def test_one_document_of_each_group_stays(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    docs = [(4, text), (4, text), (2, text + " more"), (9, "other"), (9, "other"), (None, text), (6, None), (7, "")]
+    rows = spark.createDataFrame([(t, i, 0) for i, t in docs], "text string, doc_id long, row_key int")
+    kept = one_of_each(rows)
+    assert kept.columns == rows.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [2, 6, 7, 9]
+
+
 def test_empty_table(spark):
     assert joined(spark, []) == []
 
