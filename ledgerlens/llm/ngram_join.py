@@ -31,7 +31,7 @@ from ledgerlens.llm.storage import stored
 
 GRAM_WORDS = 5
 FRAGMENT_BITS = 3                  # the order is cut into 8 fragments
-COMMON_GRAMS = 1_000_000           # at most so many n-grams are ranked by frequency
+COMMON_GRAMS = 200_000             # at most so many n-grams are ranked by frequency
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -211,8 +211,8 @@ def ngram_components(docs: DataFrame, percent: int = 80) -> DataFrame:
     profiles = stored(docs.mapInArrow(
         _profiles, "doc_id long, row_key long, n_shingles long, class long, common array<long>"))
     ranked = profiles.select(F.explode("common").alias("gram")).groupBy("gram").count() \
-        .orderBy(F.desc("count"), "gram").limit(COMMON_GRAMS).toPandas()
-    common = ranked["gram"].to_numpy(np.int64).view(np.uint64)
+        .orderBy(F.desc("count"), "gram").limit(COMMON_GRAMS).select("gram").toArrow()
+    common = ranked["gram"].to_numpy().view(np.uint64)
     by_gram = np.argsort(common)
     ranks = np.arange(len(common), 0, -1, dtype=np.int32)     # the most common comes last
     profiles = profiles.drop("common")
