@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.graph import connected_components
-from ledgerlens.llm.storage import stored
+from ledgerlens.llm.storage import in_parts, stored
 
 GRAM_WORDS = 5
 FRAGMENT_BITS = 3                  # the order is cut into 8 fragments
@@ -39,7 +39,7 @@ class _WordHashes(dict):
     """Hashes of words, remembered while there is room."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 300_000:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
@@ -86,7 +86,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     batch also lists the n-grams that several classes of the batch share, once
     for each of them."""
     hashes = _WordHashes()
-    for batch in batches:
+    for batch in in_parts(batches, 3000):
         sets = [gram_set(t, hashes) for t in batch["text"].to_pylist()]
         classes = [_class_of(s) for s in sets]
         grams = np.sort(np.concatenate([np.empty(0, np.uint64), *dict(zip(classes, sets, strict=True)).values()]))
@@ -105,7 +105,7 @@ def _first_grams(percent: int, common: np.ndarray, ranks: np.ndarray):
 
     def first_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen = _WordHashes(), set()
-        for batch in batches:
+        for batch in in_parts(batches):
             keys, classes, sizes = [np.empty(0, np.uint64)], [], []
             for text in batch["text"].to_pylist():
                 grams = gram_set(text, hashes)
@@ -135,7 +135,7 @@ def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The sets of documents, cut into the fragments of the global order."""
     hashes, seen = _WordHashes(), set()
     edges = np.arange(1, 1 << FRAGMENT_BITS, dtype=np.uint64) << np.uint64(64 - FRAGMENT_BITS)
-    for batch in batches:
+    for batch in in_parts(batches):
         classes, numbers, parts = [], [], []
         for text in batch["text"].to_pylist():
             grams = gram_set(text, hashes)

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.storage import stored
+from ledgerlens.llm.storage import in_parts, stored
 from ledgerlens.llm.tokens import text_encoder, tokenizer_json
 
 TASKS_MERGED = 64
@@ -86,7 +86,7 @@ def _pack(definition: str, end_id: int, window: int, open_windows: int, least_pi
                     room.insert(at, free - taken)
                     held.insert(at, pieces)
 
-        for batch in batches:
+        for batch in in_parts(batches):
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 ids = encoder.encode(text) + end
                 place(doc_id, 0, ids, len(ids) // 4)

@@ -8,8 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.html_text import extract_main_text
 from ledgerlens.llm.lines import remove_repeated_runs
 from ledgerlens.llm.mixing import mix_sources
+from ledgerlens.llm.near_dup import near_duplicate_vectors
+from ledgerlens.llm.neighbours import nearest_neighbours
 from ledgerlens.llm.ngram_join import ngram_components
 from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.quality import fit_quality_model, quality_score
@@ -58,3 +61,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pieces of all documents in training windows of 4096 tokens."""
     return pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors with the group that links of a cosine of 0.95 or more put them in."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
