@@ -6,6 +6,7 @@ n-grams, rare before common:
 
 * In the order, two similar sets must share one of their first
   ``n - ceil(percent / 100 * n) + 1`` n-grams, so only those are matched.
+* Sets whose parities differ too much are not compared at all.
 * The order is cut into fragments.  Each fragment of a candidate pair is
   compared apart from the others, and the partial overlaps are summed per pair.
 
@@ -18,6 +19,7 @@ between two components is missed.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,14 +37,48 @@ COMMON_GRAMS = 200_000             # at most so many n-grams are ranked by frequ
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _WordHashes(dict):
-    """Hashes of words, remembered while there is room."""
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, base, np.uint64)]))
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 300_000:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
+
+#: A word's hash is the sum of its bytes' values times the powers of an odd number.
+_BASE = 0xC6BC279692B5CC83
+_VALUES = np.random.default_rng(23).integers(1 << 64, size=256, dtype=np.uint64)
+_BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+PIECE_BYTES = 1 << 18
+
+
+@functools.cache
+def _scales() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(_BASE, PIECE_BYTES), _powers(pow(_BASE, -1, 1 << 64), PIECE_BYTES)
+
+
+def _word_hashes(data: bytes) -> np.ndarray:
+    """Hashes of the words between ASCII white space, of a piece of text."""
+    powers, inverses = _scales()
+    if len(data) > PIECE_BYTES:         # it has a very long word or unusual white space
+        return np.concatenate([np.empty(0, np.uint64), *(
+            _word_hashes(w) if len(w) <= PIECE_BYTES else np.array([xxhash.xxh3_64_intdigest(w)], np.uint64)
+            for w in data.split())])
+    letters = np.frombuffer(data, np.uint8)
+    blank = np.ones(len(letters) + 2, bool)
+    blank[1:-1] = _BLANK[letters]
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    sums = np.zeros(len(letters) + 1, np.uint64)
+    np.cumsum(_VALUES[letters] * powers[:len(letters)], out=sums[1:])
+    return _mix((sums[edges[1::2]] - sums[edges[::2]]) * inverses[edges[::2]])
+
+
+def _pieces(data: bytes) -> Iterator[bytes]:
+    """A text in pieces of bounded size that end between words."""
+    while len(data) > PIECE_BYTES:
+        end = max(data.rfind(c, 0, PIECE_BYTES) for c in (b" ", b"\n", b"\t")) + 1
+        if not end:
+            end = min((e for e in (data.find(c, PIECE_BYTES) for c in (b" ", b"\n", b"\t")) if e > 0),
+                      default=len(data))
+        yield data[:end]
+        data = data[end:]
+    yield data
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -51,19 +87,26 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def gram_set(text: str | None, hashes: dict) -> np.ndarray:
+def gram_set(text: str | None) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct word 5-grams of a whole text.  A-Z
     are lower-cased and words end at ASCII white space.  A text of fewer words
     has one gram of them all, and one without words has none."""
-    words = text.encode().lower().split() if text else []
-    if not words:
-        return np.empty(0, np.uint64)
-    h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    size = min(GRAM_WORDS, len(words))
-    total = np.full(len(words) - size + 1, size, np.uint64)
+    h = np.concatenate([_word_hashes(piece) for piece in _pieces((text or "").encode().lower())])
+    if not len(h):
+        return h
+    size = min(GRAM_WORDS, len(h))
+    total = np.full(len(h) - size + 1, size, np.uint64)
     for i in range(size):
         total = total * _FACTOR + h[i:i + len(total)]
-    return np.unique(_mix(total))
+    total = _mix(total)
+    total.sort()
+    return total[np.append(True, total[1:] != total[:-1])]
+
+
+def _parities(grams: np.ndarray) -> np.ndarray:
+    """512 bits: whether an odd number of n-grams falls on each."""
+    odd = np.bincount((grams >> np.uint64(20)).astype(np.int64) & 511, minlength=512).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64)
 
 
 def _class_of(grams: np.ndarray) -> int:
@@ -82,12 +125,11 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document its class and number of n-grams.  The first row of each
+    """Per document its class, number of n-grams and their parities.  The first row of each
     batch also lists the n-grams that several classes of the batch share, once
     for each of them."""
-    hashes = _WordHashes()
     for batch in in_parts(batches, 3000):
-        sets = [gram_set(t, hashes) for t in batch["text"].to_pylist()]
+        sets = [gram_set(t) for t in batch["text"].to_pylist()]
         classes = [_class_of(s) for s in sets]
         grams = np.sort(np.concatenate([np.empty(0, np.uint64), *dict(zip(classes, sets, strict=True)).values()]))
         same = grams[1:] == grams[:-1]
@@ -95,8 +137,9 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = [shared if i == 0 else shared[:0] for i in range(len(sets))]
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], batch["row_key"], pa.array([len(s) for s in sets], pa.int64()),
-             pa.array(classes, pa.int64()), _lists(common)],
-            ["doc_id", "row_key", "n_shingles", "class", "common"])
+             pa.array(classes, pa.int64()), pa.array([_parities(s) for s in sets], pa.list_(pa.int64())),
+             _lists(common)],
+            ["doc_id", "row_key", "n_shingles", "class", "parities", "common"])
 
 
 def _first_grams(percent: int, common: np.ndarray, ranks: np.ndarray):
@@ -104,11 +147,11 @@ def _first_grams(percent: int, common: np.ndarray, ranks: np.ndarray):
     places in the global order."""
 
     def first_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, seen = _WordHashes(), set()
+        seen = set()
         for batch in in_parts(batches):
             keys, classes, sizes = [np.empty(0, np.uint64)], [], []
             for text in batch["text"].to_pylist():
-                grams = gram_set(text, hashes)
+                grams = gram_set(text)
                 if not len(grams) or (own := _class_of(grams)) in seen:
                     continue
                 seen.add(own)
@@ -133,12 +176,12 @@ def _first_grams(percent: int, common: np.ndarray, ranks: np.ndarray):
 
 def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The sets of documents, cut into the fragments of the global order."""
-    hashes, seen = _WordHashes(), set()
+    seen = set()
     edges = np.arange(1, 1 << FRAGMENT_BITS, dtype=np.uint64) << np.uint64(64 - FRAGMENT_BITS)
     for batch in in_parts(batches):
         classes, numbers, parts = [], [], []
         for text in batch["text"].to_pylist():
-            grams = gram_set(text, hashes)
+            grams = gram_set(text)
             if not len(grams) or (own := _class_of(grams)) in seen:
                 continue
             seen.add(own)
@@ -159,41 +202,53 @@ def _may_link(percent: int):
     return (100 + percent) * rest >= percent * (F.col("n_a") + F.col("n_b"))
 
 
-def _linked(docs: DataFrame, profiles: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs of classes (``a``, ``b``, ``n_a``, ``n_b``) that are similar
-    enough, by the sum of the overlaps of all fragments."""
+def _may_overlap(percent: int):
+    """Whether two sets can be similar enough by their parities: each bit in
+    which these differ stands for an n-gram that only one set has."""
+    apart = F.lit(0)
+    for i in range(8):
+        apart = apart + F.bit_count(F.col("parities_a")[i].bitwiseXOR(F.col("parities_b")[i]))
+    return (100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+
+
+def _side(df: DataFrame, end: str, *keys: str) -> DataFrame:
+    return df.select(*keys, *[F.col(c).alias(f"{c}_{end}") for c in df.columns if c not in keys])
+
+
+def _linked(docs: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs of classes (``class_a``, ``class_b``, ``n_a``, ``n_b``) that are
+    similar enough, by the sum of the overlaps of all fragments."""
     pairs = stored(pairs.distinct())
-    needed = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
-    texts = profiles.join(needed, "class").groupBy("class").agg(F.min("row_key").alias("row_key")) \
-        .select("row_key").distinct()
+    needed = pairs.select(F.col("class_a").alias("class")).union(pairs.select("class_b")).distinct()
+    texts = classes.join(needed, "class", "left_semi").select("row_key")
     sets = stored(docs.join(texts, "row_key", "left_semi").select("text")
                   .mapInArrow(_fragments, "class long, fragment int, grams array<long>"))
-    side_a = sets.select(F.col("class").alias("a"), "fragment", F.col("grams").alias("grams_a"))
-    side_b = sets.select(F.col("class").alias("b"), "fragment", F.col("grams").alias("grams_b"))
     # A set can be there twice when copies of a text lie in several tasks: hence the maximum.
-    overlap = pairs.join(side_a, "a").join(side_b, ["b", "fragment"]) \
-        .groupBy("a", "b", "n_a", "n_b", "fragment") \
+    overlap = pairs.join(_side(sets, "a", "fragment"), "class_a") \
+        .join(_side(sets, "b", "fragment"), ["class_b", "fragment"]) \
+        .groupBy("class_a", "class_b", "n_a", "n_b", "fragment") \
         .agg(F.max(F.size(F.array_intersect("grams_a", "grams_b"))).alias("shared")) \
-        .groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
+        .groupBy("class_a", "class_b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
     return overlap.where(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))) \
-        .select("a", "b")
+        .select("class_a", "class_b")
 
 
-def _between_components(shared: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of classes that share an n-gram and aren't connected yet."""
+def _between_components(shared: DataFrame, classes: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes that share an n-gram, may be similar enough and aren't
+    connected yet.  Most classes with an n-gram are in one component; pairs
+    within it are not looked at."""
     members = shared.join(components, shared["class"] == components["node"], "left") \
         .select("gram", "class", "n", "place", F.coalesce("component", "class").alias("component"))
-    groups = members.groupBy("gram", "component").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    apart = groups.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    members = stored(members.join(apart.select("gram"), "gram", "left_semi"))
-    groups = members.groupBy("gram", "component").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-
-    def side(df: DataFrame, end: str) -> DataFrame:
-        return df.select("gram", *[F.col(c).alias(f"{c}_{end}") for c in df.columns if c != "gram"])
-
-    near = side(groups, "a").join(side(groups, "b"), "gram").where("component_a < component_b")
-    return near.select("gram", "component_a", "component_b") \
-        .join(side(members, "a"), ["gram", "component_a"]).join(side(members, "b"), ["gram", "component_b"])
+    sizes = members.groupBy("gram", "component").count()
+    largest = sizes.groupBy("gram").agg(F.max(F.struct("count", "component"))["component"].alias("largest"),
+                                        F.min("component").alias("x"), F.max("component").alias("y")) \
+        .where("x < y").select("gram", "largest")
+    members = stored(members.join(largest, "gram").join(classes.select("class", "parities"), "class"))
+    outside = members.where("component <> largest").drop("largest")
+    new = (F.col("component_b") == F.col("largest_b")) | (F.col("component_a") < F.col("component_b"))
+    return _side(outside, "a", "gram").join(_side(members, "b", "gram"), "gram").where(
+        (F.col("component_a") != F.col("component_b")) & new & _may_link(percent) & _may_overlap(percent)) \
+        .select("class_a", "class_b", "n_a", "n_b")
 
 
 def ngram_components(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -209,7 +264,7 @@ def ngram_components(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     profiles = stored(docs.mapInArrow(
-        _profiles, "doc_id long, row_key long, n_shingles long, class long, common array<long>"))
+        _profiles, "doc_id long, row_key long, n_shingles long, class long, parities array<long>, common array<long>"))
     ranked = profiles.select(F.explode("common").alias("gram")).groupBy("gram").count() \
         .orderBy(F.desc("count"), "gram").limit(COMMON_GRAMS).select("gram").toArrow()
     common = ranked["gram"].to_numpy().view(np.uint64)
@@ -224,20 +279,19 @@ def ngram_components(docs: DataFrame, percent: int = 80) -> DataFrame:
                     .where("low < high").drop("low", "high").distinct())
 
     # One leader per n-gram and band of sizes, as similar sets have similar sizes.
-    band = F.floor(F.log(100 / min(percent, 99), F.col("n")))
-    banded = shared.withColumn("band", band)
+    classes = stored(profiles.groupBy("class").agg(F.min("row_key").alias("row_key"), F.first("parities").alias("parities")))
+    parities = classes.select("class", "parities")
+    banded = shared.withColumn("band", F.floor(F.log(100 / min(percent, 99), F.col("n"))))
     leaders = banded.groupBy("gram", "band").agg(F.min(F.struct("class", "n", "place")).alias("leader"))
     led = banded.join(leaders, ["gram", "band"]).where("class <> leader.class").select(
-        F.col("leader.class").alias("a"), F.col("class").alias("b"), F.col("leader.n").alias("n_a"),
+        F.col("leader.class").alias("class_a"), F.col("class").alias("class_b"), F.col("leader.n").alias("n_a"),
         F.col("n").alias("n_b"), F.col("leader.place").alias("place_a"), F.col("place").alias("place_b"))
-    columns = ["a", "b", "n_a", "n_b"]
-    links = stored(_linked(docs, profiles, led.where(_may_link(percent)).select(columns), percent))
-    others = _between_components(shared, connected_components(links)) \
-        .where(_may_link(percent)).select(
-            F.least("class_a", "class_b").alias("a"), F.greatest("class_a", "class_b").alias("b"),
-            F.when(F.col("class_a") < F.col("class_b"), F.col("n_a")).otherwise(F.col("n_b")).alias("n_a"),
-            F.when(F.col("class_a") < F.col("class_b"), F.col("n_b")).otherwise(F.col("n_a")).alias("n_b"))
-    links = links.unionByName(_linked(docs, profiles, others, percent))
+    led = led.where(_may_link(percent)).select("class_a", "class_b", "n_a", "n_b").distinct() \
+        .join(_side(parities, "a"), "class_a").join(_side(parities, "b"), "class_b") \
+        .where(_may_overlap(percent)).drop("parities_a", "parities_b")
+    links = stored(_linked(docs, classes, led, percent))
+    others = _between_components(shared, classes, connected_components(links), percent)
+    links = links.unionByName(_linked(docs, classes, others, percent))
 
     components = connected_components(links)
     placed = profiles.join(components, profiles["class"] == components["node"], "left").select(
