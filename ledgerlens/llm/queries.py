@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.html_text import extract_main_text
+from ledgerlens.llm.licenses import scan_licenses
 from ledgerlens.llm.lines import remove_repeated_runs
 from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.near_dup import near_duplicate_vectors
@@ -17,6 +18,7 @@ from ledgerlens.llm.ngram_join import ngram_components
 from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.quality import fit_quality_model, quality_score
 from ledgerlens.llm.storage import read_table
+from ledgerlens.llm.wordpiece import count_tokens
 
 #: A document counts as good from this probability on.
 GOOD_FROM = 0.3
@@ -77,3 +79,13 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and word pieces of every document."""
+    return count_tokens(read_table(spark, data_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that documents are, or that their lines name."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
