@@ -1,162 +1,66 @@
-"""Real AdaBoost (SAMME.R) over decision stumps, every split in one pass.
+"""Real AdaBoost (SAMME.R) over decision stumps, fitted per split.
 
-Each round runs one aggregation over all splits' training rows: weighted
-class totals per (split, feature, bin).  That table is bounded by splits ×
-features × bins, so the stump search (weighted Gini over cumulative bins)
-runs on it at the driver.  Row weights are never stored: with two classes
-the SAMME.R update multiplies a row's weight by exp(-rate·y·h(x)), y = ±1,
-h = ½·ln(p1/p0) of the stump's leaf, so the weight is exp(-rate·y·F) with
-F = Σ h over the rounds so far.
-
-A sum of stumps is additive per feature, so F is the sum, over a row's
-features, of a small table of per-(split, feature, bin) totals (at most
-splits × features × bins rows, broadcast).  Every round reads the same
-persisted long table of binned rows with a plan of the same shape, so no
-lineage grows, nothing needs checkpointing and generated code is reused.
-Weights are scaled per split by a tracked upper bound of the exponent, so
-they never overflow.  P(bad) = 1 / (1 + exp(-2·F/rounds)).
+With two classes a stump's leaf votes h = ½·ln(p1/p0), where p1 and p0 are the
+weighted shares of the classes in it, and a row's weight is exp(-rate·y·F): y is
+±1 and F the sum of the votes so far.  P(bad) = 1 / (1 + exp(-2·F/rounds)).
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from .binning import binned, threshold_table, thresholds
-from .classifiers import SCORE_COLUMNS
-from .splits import Splits
 
-EPS = float(np.finfo(np.float64).eps)
+from .per_split import SplitClassifier
 
+LEAST_SHARE = float(np.finfo(np.float64).eps)
 
-def _best_stump(w0: np.ndarray, w1: np.ndarray):
-    """Best Gini split over cumulative bins of one feature: returns
-    (impurity, i, (w0L, w1L), (w0R, w1R)) or None if no split separates rows."""
-    c0, c1 = np.cumsum(w0)[:-1], np.cumsum(w1)[:-1]
-    t0, t1 = w0.sum(), w1.sum()
-    r0, r1 = t0 - c0, t1 - c1
-    left, right = c0 + c1, r0 + r1
-    valid = (left > 0) & (right > 0)
-    if not valid.any():
-        return None
-    with np.errstate(divide="ignore", invalid="ignore"):
-        gl = 1 - (c0 / left) ** 2 - (c1 / left) ** 2
-        gr = 1 - (r0 / right) ** 2 - (r1 / right) ** 2
-        imp = np.where(valid, left * gl + right * gr, np.inf)
-    i = int(np.argmin(imp))
-    return imp[i], i, (c0[i], c1[i]), (r0[i], r1[i])
 
+def _vote(good: float, bad: float) -> float:
+    share = np.clip(bad / (good + bad), LEAST_SHARE, 1 - LEAST_SHARE)
+    return 0.5 * float(np.log(share) - np.log(1 - share))
 
-def _leaf_h(w0: float, w1: float) -> float:
-    total = w0 + w1
-    p1 = w1 / total if total > 0 else 0.5
-    p1 = min(max(p1, EPS), 1 - EPS)
-    return 0.5 * (math.log(p1) - math.log(1 - p1))
 
-
-class RealAdaBoost:
-    """SAMME.R boosting of depth-1 trees with learning rate ``rate``."""
+class RealAdaBoost(SplitClassifier):
+    """Boosting of depth-1 trees with learning rate ``rate``."""
 
     name = "adaboost"
 
-    def __init__(self, rounds: int = 300, rate: float = 0.2, bins: int = 32):
-        self.rounds, self.rate, self.bins = rounds, rate, bins
-        self.feature_rounds: dict[tuple[int, int], int] = {}
-
-    @staticmethod
-    def _totals(spark, contrib: dict) -> DataFrame:
-        rows = [(k, j, b, float(v)) for (k, j), arr in contrib.items()
-                for b, v in enumerate(arr) if v != 0.0]
-        return spark.createDataFrame(rows, "key long, j int, b int, g double")
-
-    @staticmethod
-    def _row_scores(long: DataFrame, totals: DataFrame, keys) -> DataFrame:
-        return (long.join(F.broadcast(totals), ["key", "j", "b"], "left")
-                .groupBy(*keys).agg(F.sum(F.coalesce("g", F.lit(0.0))).alias("F")))
-
-    def fit(self, splits: Splits):
-        """Fit every split; returns ``(totals table, thresholds table)``."""
-        spark = splits.train.sparkSession
-        cuts = thresholds(splits.train, self.bins)
-        cuts_df = threshold_table(spark, cuts).persist()
-        long = (binned(splits.train, cuts_df)
-                .select("key", "loan_id",
-                        F.when(F.col("label") > 0.5, 1.0).otherwise(-1.0).alias("y"),
-                        F.posexplode("bins").alias("j", "b"))
-                .repartition("key", "loan_id")
-                .checkpoint())
-        keys = sorted({k for k, _ in cuts})
-        nfeat = len(splits.feature_names)
-        nbins = {(k, j): len(cuts.get((k, j), [])) + 1 for k in keys for j in range(nfeat)}
-        contrib = {kj: np.zeros(n) for kj, n in nbins.items()}
-        bound = {k: 0.0 for k in keys}
-        self.feature_rounds = {}
-        # The long table is partitioned by (key, loan_id) and checkpointed with
-        # that partitioning, so a row's score is a window sum without a shuffle
-        # and each round shuffles only its small histogram.
-        row = Window.partitionBy("key", "loan_id")
-        for _ in range(self.rounds):
-            totals = F.broadcast(self._totals(spark, contrib))
-            scored = (long.join(totals, ["key", "j", "b"], "left")
-                      .withColumn("F", F.sum(F.coalesce("g", F.lit(0.0))).over(row)))
-            bound_map = F.create_map(*[x for k in keys for x in (F.lit(k), F.lit(bound[k]))])
-            e = -self.rate * F.col("y") * F.col("F")
-            stats = (scored.select("key", "j", "b", "y", e.alias("e"),
-                                   F.exp(e - bound_map[F.col("key")]).alias("w"))
-                     .groupBy("key", "j", "b")
-                     .agg(F.sum(F.when(F.col("y") < 0, F.col("w")).otherwise(0.0)).alias("w0"),
-                          F.sum(F.when(F.col("y") > 0, F.col("w")).otherwise(0.0)).alias("w1"),
-                          F.max("e").alias("emax"))
-                     .collect())
-            hist = {kj: (np.zeros(n), np.zeros(n)) for kj, n in nbins.items()}
-            emax = {k: -math.inf for k in keys}
-            for r in stats:
-                h0, h1 = hist[(r["key"], r["j"])]
-                h0[r["b"]] += r["w0"]
-                h1[r["b"]] += r["w1"]
-                emax[r["key"]] = max(emax[r["key"]], r["emax"])
-            for k in keys:
-                best = None
-                for j in range(nfeat):
-                    cand = _best_stump(*hist[(k, j)])
-                    if cand is not None and (best is None or cand[0] < best[0]):
-                        best = (cand[0], j, cand[1], cand[2], cand[3])
-                if best is None:
-                    # No feature separates the rows: the stump is a single leaf.
-                    w0, w1 = hist[(k, 0)][0].sum(), hist[(k, 0)][1].sum()
-                    h_all = _leaf_h(w0, w1)
-                    contrib[(k, 0)] += h_all
-                    step = abs(h_all)
-                else:
-                    _, j, i, (l0, l1), (r0, r1) = best
-                    hl, hr = _leaf_h(l0, l1), _leaf_h(r0, r1)
-                    arr = contrib[(k, j)]
-                    arr[: i + 1] += hl
-                    arr[i + 1:] += hr
-                    self.feature_rounds[(k, j)] = self.feature_rounds.get((k, j), 0) + 1
-                    step = max(abs(hl), abs(hr))
-                # Exponents after this round exceed this round's maximum by at
-                # most rate·|h|, so this stays an upper bound.
-                current = emax[k] if emax[k] > -math.inf else bound[k]
-                bound[k] = current + self.rate * step
-        return self._totals(spark, contrib), cuts_df
-
-    def score(self, splits: Splits) -> DataFrame:
-        totals, cuts_df = self.fit(splits)
-        rows = binned(splits.evaluate, cuts_df)
-        long = rows.select("key", "repeat", "fold", "split", "loan_id", "label",
-                           F.posexplode("bins").alias("j", "b"))
-        scored = self._row_scores(long, totals, ["repeat", "fold", "split", "loan_id", "label"])
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0 / self.rounds) * F.col("F")))
-        return scored.withColumn("p_default", p).select(*SCORE_COLUMNS)
-
-    def importances(self) -> dict[int, dict[int, float]]:
-        """Per split key: each stump's impurity importance lies wholly on its
-        feature, so a feature's importance is its share of the rounds."""
-        out: dict[int, dict[int, float]] = {}
-        for (k, j), n in self.feature_rounds.items():
-            out.setdefault(k, {})[j] = n / self.rounds
-        return out
+    def __init__(self, rounds: int = 300, rate: float = 0.2):
+        self.rounds, self.rate = rounds, rate
+
+    def fit(self, x, y, ids, random) -> np.ndarray:
+        """Per round the stump's feature, threshold and votes below and above it.
+        Where no feature separates the rows, all get the same vote."""
+        order = np.argsort(x, axis=0, kind="stable")
+        values = np.take_along_axis(x, order, axis=0)
+        allowed = values[1:] > values[:-1]
+        stumps, votes = np.zeros((self.rounds, 4)), np.zeros(len(y))
+        for stump in stumps:
+            exponent = -self.rate * (2 * y - 1) * votes
+            weight = np.exp(exponent - exponent.max())
+            bad_weight = weight * y
+            all_bad, all_good = bad_weight.sum(), (weight - bad_weight).sum()
+            bad = np.cumsum(bad_weight[order], axis=0)[:-1]
+            good = np.cumsum((weight - bad_weight)[order], axis=0)[:-1]
+            with np.errstate(divide="ignore", invalid="ignore"):
+                mixed = good * bad / (good + bad) + (all_good - good) * (all_bad - bad) / (all_good + all_bad - good - bad)
+            mixed = np.where(allowed & np.isfinite(mixed), mixed, np.inf)
+            row, feature = np.unravel_index(mixed.argmin(), mixed.shape) if mixed.size else (0, 0)
+            if mixed.size and np.isfinite(mixed[row, feature]):
+                low, high = values[row, feature], values[row + 1, feature]
+                middle = (low + high) / 2
+                below = (good[row, feature], bad[row, feature])
+                stump[:] = (feature, middle if middle < high else low, _vote(*below),
+                            _vote(max(all_good - below[0], 0), max(all_bad - below[1], 0)))
+            else:
+                stump[:] = (0, np.inf, _vote(all_good, all_bad), 0)
+            votes += np.where(x[:, int(stump[0])] <= stump[1], stump[2], stump[3])
+        return stumps
+
+    def predict(self, model: np.ndarray, x) -> np.ndarray:
+        feature, threshold, below, above = model.T
+        votes = np.where(x[:, feature.astype(int)] <= threshold, below, above).sum(axis=1)
+        return 1 / (1 + np.exp(-2 * votes / self.rounds))
+
+    def importances(self, model: np.ndarray, n_features: int) -> np.ndarray:
+        """A stump lies wholly on its feature: each feature's share of the rounds."""
+        return np.bincount(model[:, 0].astype(int), np.isfinite(model[:, 1]), n_features) / self.rounds

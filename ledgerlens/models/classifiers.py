@@ -3,9 +3,9 @@
 Every classifier implements ``score(splits) -> DataFrame`` returning
 ``(repeat, fold, split, loan_id, label, p_default)`` for each row of
 ``splits.evaluate``.  MLlib estimators are fitted once per split (splits are
-submitted from a small thread pool so that their jobs overlap); the
-classifiers MLlib lacks train every split in the same pass (see
-``boosting``, ``trees``, ``neighbours`` and ``kernel``).
+submitted from a small thread pool so that their jobs overlap).  Those that
+MLlib lacks, or has without their limits, are fitted by one task per split (see
+``per_split``).
 """
 
 from __future__ import annotations
@@ -13,16 +13,12 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
-                                       MultilayerPerceptronClassifier, NaiveBayes,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .splits import Splits
-
-SCORE_COLUMNS = ["repeat", "fold", "split", "loan_id", "label", "p_default"]
+from .splits import SCORE_COLUMNS, Splits
 
 
 def split_counts(splits: Splits) -> dict[tuple[int, int], tuple[int, int]]:
@@ -90,56 +86,3 @@ class L2Logistic(Classifier):
         return LogisticRegression(regParam=1.0 / (self.C * train_rows), elasticNetParam=0.0,
                                   standardization=False, maxIter=self.max_iter,
                                   family="binomial")
-
-
-class RandomForest(Classifier):
-    """Random forest without bootstrap: Gini, ``features_per_split`` candidates
-    per split, leaves of at least ``min_leaf`` rows."""
-    name = "random_forest"
-
-    def __init__(self, trees: int = 200, depth: int = 7, features_per_split: int = 5,
-                 min_leaf: int = 3, seed: int = 0):
-        self.trees, self.depth, self.fps, self.min_leaf, self.seed = (
-            trees, depth, features_per_split, min_leaf, seed)
-
-    def estimator(self, train_rows):
-        return RandomForestClassifier(numTrees=self.trees, maxDepth=self.depth,
-                                      featureSubsetStrategy=str(self.fps), bootstrap=False,
-                                      subsamplingRate=1.0, minInstancesPerNode=self.min_leaf,
-                                      impurity="gini", seed=self.seed)
-
-
-class GradientBoosting(Classifier):
-    """Gradient-boosted trees on the log-loss."""
-    name = "gradient_boosting"
-
-    def __init__(self, rounds: int = 200, rate: float = 0.02, depth: int = 5,
-                 features_per_split: int = 9, min_leaf: int = 30, seed: int = 0):
-        self.rounds, self.rate, self.depth, self.fps, self.min_leaf, self.seed = (
-            rounds, rate, depth, features_per_split, min_leaf, seed)
-
-    def estimator(self, train_rows):
-        return GBTClassifier(maxIter=self.rounds, stepSize=self.rate, maxDepth=self.depth,
-                             featureSubsetStrategy=str(self.fps),
-                             minInstancesPerNode=self.min_leaf, lossType="logistic",
-                             seed=self.seed)
-
-
-class Perceptron(Classifier):
-    """One hidden layer with a softmax output over the two classes."""
-    name = "mlp"
-
-    def __init__(self, hidden: int = 200, max_iter: int = 1000, seed: int = 0,
-                 inputs: int | None = None):
-        self.hidden, self.max_iter, self.seed, self.inputs = hidden, max_iter, seed, inputs
-
-    def score(self, splits: Splits) -> DataFrame:
-        # The input layer is as wide as the feature vector unless set.
-        if self.inputs is None:
-            self.inputs = len(splits.feature_names)
-        return super().score(splits)
-
-    def estimator(self, train_rows):
-        return MultilayerPerceptronClassifier(layers=[self.inputs, self.hidden, 2],
-                                              maxIter=self.max_iter, seed=self.seed,
-                                              solver="l-bfgs")

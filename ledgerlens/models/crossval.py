@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,12 +11,12 @@ from pyspark.sql import functions as F
 from ..operators.features import complete_rows, feature_names
 from ..session import shared_dir
 from .boosting import RealAdaBoost
-from .classifiers import (SCORE_COLUMNS, GaussianNB, GradientBoosting, L2Logistic, Perceptron,
-                          RandomForest)
+from .classifiers import GaussianNB, L2Logistic
 from .kernel import RbfSvm
 from .neighbours import NearestNeighbours
-from .splits import split_tables
-from .trees import ExtraTrees
+from .perceptron import Perceptron
+from .splits import SCORE_COLUMNS, split_tables
+from .trees import ExtraTrees, GradientBoosting, RandomForest
 
 BASE_MODELS = ("gaussian_nb", "logistic_regression", "knn", "random_forest", "extra_trees",
                "adaboost", "gradient_boosting", "mlp", "rbf_svm")
@@ -35,7 +36,7 @@ def make_model(name: str, seed: int = 0, **overrides):
     factories = {
         "gaussian_nb": lambda: GaussianNB(),
         "logistic_regression": lambda: L2Logistic(C=1.0),
-        "knn": lambda: NearestNeighbours(k=5, seed=seed),
+        "knn": lambda: NearestNeighbours(k=5),
         "random_forest": lambda: RandomForest(trees=200, depth=7, features_per_split=5,
                                               min_leaf=3, seed=seed),
         "extra_trees": lambda: ExtraTrees(trees=200, depth=7, features_per_split=5, seed=seed),
@@ -70,11 +71,13 @@ def cross_validate(data: DataFrame, models=BASE_MODELS, ensembles=ENSEMBLES, k:
         if any((m in SCALED) == scaled for m in models):
             layouts[scaled] = split_tables(data, names, k, repeats, seed, scale=scaled,
                                            score_train=score_train)
-    parts = []
-    for name in models:
-        sp = layouts[name in SCALED]
-        scores = make_model(name, seed).score(sp)
-        parts.append(scores.select(F.lit(name).alias("model"), *SCORE_COLUMNS).checkpoint())
+
+    def scored(name: str) -> DataFrame:
+        scores = make_model(name, seed).score(layouts[name in SCALED])
+        return scores.select(F.lit(name).alias("model"), *SCORE_COLUMNS).checkpoint()
+
+    with ThreadPoolExecutor(max_workers=len(models)) as pool:     # models don't wait for each other
+        parts = list(pool.map(scored, models))
     scores = reduce(DataFrame.unionByName, parts)
     for ens, members in (ensembles or {}).items():
         if set(members) <= set(models):

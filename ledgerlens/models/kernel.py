@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from .classifiers import SCORE_COLUMNS, split_counts
-from .splits import Splits
+from .classifiers import split_counts
+from .splits import SCORE_COLUMNS, Splits
 
 
 def fourier_map(inputs: int, components: int, gamma: float, seed: int):

@@ -1,79 +1,37 @@
-"""Exact k-nearest-neighbour vote with pivot pruning.
-
-Training rows are assigned to the nearest of a few pivots (themselves
-training rows).  For a query, the k-th smallest distance to the pivots bounds
-its k-th nearest-neighbour distance r; by the triangle inequality a pivot's
-cell can hold a neighbour only if d(query, pivot) - radius(cell) <= r.  The
-query is joined to those cells alone, distances are computed exactly, and the
-k nearest (ties by id) vote.  The pivots (k·47 doubles each) and cell radii are
-the only values broadcast; the cells' rows stay distributed.
-"""
+"""Vote of the nearest training loans."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from .classifiers import SCORE_COLUMNS
-from .splits import Splits
+import numpy as np
 
+from .per_split import SplitClassifier
 
-def _dist(a, b):
-    sq = F.aggregate(F.zip_with(a, b, lambda u, v: (u - v) * (u - v)), F.lit(0.0),
-                     lambda acc, z: acc + z)
-    return F.sqrt(sq)
 
-
-class NearestNeighbours:
+class NearestNeighbours(SplitClassifier):
     """Share of bad loans among the ``k`` nearest training loans (Euclidean,
     unweighted, ties in distance broken by loan id)."""
 
     name = "knn"
 
-    def __init__(self, k: int = 5, pivots: int = 32, seed: int = 0, parallel_splits: int = 8):
-        self.k, self.pivots, self.seed, self.parallel = k, pivots, seed, parallel_splits
-
-    def _score_split(self, splits: Splits, key) -> DataFrame:
-        r, f = key
-        train = splits.train.where((F.col("repeat") == r) & (F.col("fold") == f)).select(
-            F.col("loan_id").alias("nid"), F.col("label").alias("nlabel"), F.col("x").alias("nx"))
-        evaluate = splits.evaluate.where((F.col("repeat") == r) & (F.col("fold") == f))
-        piv = (train.orderBy(F.xxhash64(F.lit(self.seed), "nid"), "nid").limit(self.pivots)
-               .select("nx").collect())
-        if not piv:
-            return evaluate.withColumn("p_default", F.lit(None).cast("double"))
-        pivots = F.array(*[F.array(*[F.lit(float(v)) for v in p["nx"]]) for p in piv])
-        def to_pivots(col):
-            return F.transform(pivots, lambda p: _dist(p, F.col(col)))
-        cells = (train.withColumn("_pd", to_pivots("nx"))
-                 .withColumn("_dc", F.array_min("_pd"))
-                 .withColumn("cell", (F.array_position("_pd", F.col("_dc")) - 1).cast("int"))
-                 .drop("_pd").persist())
-        radius = {row["cell"]: row["R"] for row in
-                  cells.groupBy("cell").agg(F.max("_dc").alias("R")).collect()}
-        radii = F.array(*[F.lit(float(radius.get(c, -1.0))) for c in range(len(piv))])
-        q = evaluate.withColumn("_pd", to_pivots("x"))
-        if len(piv) >= self.k:
-            bound = F.element_at(F.array_sort("_pd"), self.k)
-        else:
-            bound = F.lit(float("inf"))
-        ids = F.sequence(F.lit(0), F.lit(len(piv) - 1))
-        near = F.filter(ids, lambda c: (radii[c] >= 0)
-                        & (F.col("_pd")[c] - radii[c] <= bound * F.lit(1 + 1e-9) + F.lit(1e-9)))
-        cand = q.select("repeat", "fold", "split", "loan_id", "label", "x",
-                        F.explode(near).alias("cell"))
-        pairs = cand.join(cells.select("cell", "nid", "nlabel", "nx"), "cell")
-        pairs = pairs.withColumn("d", _dist(F.col("x"), F.col("nx")))
-        w = Window.partitionBy("split", "loan_id").orderBy("d", "nid")
-        top = pairs.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= self.k)
-        return (top.groupBy("repeat", "fold", "split", "loan_id", "label")
-                .agg(F.avg("nlabel").alias("p_default")))
-
-    def score(self, splits: Splits) -> DataFrame:
-        with ThreadPoolExecutor(max_workers=self.parallel) as pool:
-            parts = list(pool.map(lambda key: self._score_split(splits, key).select(
-                *SCORE_COLUMNS), splits.keys))
-        return reduce(DataFrame.unionByName, parts)
+    def __init__(self, k: int = 5):
+        self.k = k
+
+    def fit(self, x, y, ids, random) -> tuple:
+        return x, y, ids
+
+    def predict(self, model, x) -> np.ndarray:
+        known, y, ids = model
+        k = min(self.k, len(y))
+        out = np.empty(len(x))
+        for start in range(0, len(x), 256):
+            part = x[start:start + 256]
+            rough = (part ** 2).sum(axis=1)[:, None] + (known ** 2).sum(axis=1) - 2 * part @ known.T
+            least = np.partition(rough, k - 1, axis=1)[:, k - 1:k]
+            # The product rounds, so all that may be among the nearest are measured again.
+            row, near = np.nonzero(rough <= least + 1e-9 * (1 + np.abs(rough).max()))
+            distance = ((part[row] - known[near]) ** 2).sum(axis=1)
+            order = np.lexsort((ids[near], distance, row))
+            row, near = row[order], near[order]
+            first = np.arange(len(row)) - np.searchsorted(row, row) < k
+            out[start:start + 256] = np.bincount(row[first], y[near[first]], len(part)) / k
+        return out

@@ -13,8 +13,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.joins import bounded_broadcast
-
 
 def row_position(df: DataFrame, order_col: str, tiebreak_col: str, group_cols=(),
                  ranges: int = 64, out: str = "pos") -> DataFrame:
@@ -31,7 +29,7 @@ def row_position(df: DataFrame, order_col: str, tiebreak_col: str, group_cols=()
     w = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*g, "_range",
                             F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    joined = bucketed.join(bounded_broadcast(offsets), [*g, "_range"])
+    joined = bucketed.join(offsets, [*g, "_range"])
     inner = Window.partitionBy(*g, "_range").orderBy(order_col, tiebreak_col)
     return (joined.withColumn(out, F.col("_offset") + F.row_number().over(inner) - 1)
             .drop("_okey", "_range", "_offset"))
@@ -54,7 +52,7 @@ def running_sums(df: DataFrame, order_col: str, sum_cols, group_cols=(),
     w = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*g, "_range", *[
         F.coalesce(F.sum(f"_t_{c}").over(w), F.lit(0)).alias(f"_o_{c}") for c in sum_cols])
-    joined = bucketed.join(bounded_broadcast(offsets), [*g, "_range"])
+    joined = bucketed.join(offsets, [*g, "_range"])
     inner = (Window.partitionBy(*g, "_range").orderBy(order_col)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     for c in sum_cols:

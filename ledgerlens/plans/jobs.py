@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..models import crossval as CV
-from ..models.classifiers import GaussianNB, GradientBoosting, L2Logistic, RandomForest
+from ..models.classifiers import GaussianNB, L2Logistic
 from ..models.boosting import RealAdaBoost
 from ..models.evaluation import classification_metrics, lift_curve, model_leaderboard
 from ..models.learning import learning_curve, linspace
 from ..models.neighbours import NearestNeighbours
 from ..models.splits import split_tables
-from ..models.trees import ExtraTrees
+from ..models.trees import ExtraTrees, GradientBoosting, RandomForest
 from ..operators import alignment as AL
 from ..operators import features as FE
 from ..operators import ledger as L
@@ -103,7 +103,7 @@ def learning_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
     models = [
         ("gaussian_nb", GaussianNB(), linspace(0.4, 1.0, 7), True),
         ("logistic_regression", L2Logistic(C=1.0), linspace(0.3, 1.0, 7), False),
-        ("knn", NearestNeighbours(k=5, seed=SEED), tenth, True),
+        ("knn", NearestNeighbours(k=5), tenth, True),
         ("extra_trees", ExtraTrees(trees=200, depth=7, features_per_split=5, seed=SEED), tenth,
          True),
         ("random_forest", RandomForest(trees=200, depth=6, features_per_split=5, min_leaf=3,
@@ -129,36 +129,18 @@ def feature_importance_job(spark: SparkSession, data_dir: str, top: int = 45) ->
     complete rows: the ``top`` features of each, normalised to sum to 1."""
     data = model_input_of(spark, data_dir)
     names = FE.feature_names()
-    name_of = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("j") + 1)
     whole = split_tables(data, names, k=1, repeats=1, seed=SEED, scale=False)
     # With one fold every row is in the "test" split; train on all of them.
     whole.train = whole.evaluate.drop("split")
-    parts = []
-    for label, est in (("random_forest", CV.make_model("random_forest", SEED)),
-                       ("gradient_boosting", CV.make_model("gradient_boosting", SEED))):
-        model = est.estimator(0).fit(whole.train)
-        vec = model.featureImportances.toArray().tolist()
-        rows = [(label, names[j], float(v)) for j, v in enumerate(vec)]
-        parts.append(spark.createDataFrame(rows, "model string, feature string, importance double"))
-    et = ExtraTrees(trees=200, depth=7, features_per_split=5, seed=SEED)
-    et.fit(whole)
-    et_imp = ExtraTrees.importances(et.splits_table).select(
-        F.lit("extra_trees").alias("model"), F.col("feature").alias("j"), "importance")
-    parts.append(et_imp.select("model", name_of.alias("feature"), "importance"))
-    ada = RealAdaBoost(rounds=300, rate=0.2)
-    ada.fit(whole)
-    shares = next(iter(ada.importances().values()), {})
-    rows = [("adaboost", names[j], float(shares.get(j, 0.0))) for j in range(len(names))]
-    parts.append(spark.createDataFrame(rows, "model string, feature string, importance double"))
-    full = parts[0]
-    for p in parts[1:]:
-        full = full.unionByName(p)
-    # Features an ensemble never used have importance 0.
-    grid = spark.createDataFrame([(m, n) for m in ("random_forest", "gradient_boosting",
-                                                   "extra_trees", "adaboost") for n in names],
-                                 "model string, feature string")
-    full = grid.join(full, ["model", "feature"], "left").fillna(0.0, ["importance"])
-    return _ranked(full, top)
+    rows = []
+    for name in ("random_forest", "gradient_boosting", "extra_trees", "adaboost"):
+        classifier = CV.make_model(name, SEED)
+        shares = [0.0] * len(names)
+        for model in classifier.models(whole).values():
+            if not isinstance(model, float):
+                shares = classifier.importances(model, len(names)).tolist()
+        rows += [(name, feature, share) for feature, share in zip(names, shares, strict=True)]
+    return _ranked(spark.createDataFrame(rows, "model string, feature string, importance double"), top)
 
 
 def loan_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:

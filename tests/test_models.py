@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from ledgerlens.models import crossval as CV
 from ledgerlens.models.boosting import RealAdaBoost
-from ledgerlens.models.classifiers import (GaussianNB, GradientBoosting, L2Logistic, Perceptron,
-                                           RandomForest)
+from ledgerlens.models.classifiers import GaussianNB, L2Logistic
 from ledgerlens.models.evaluation import classification_metrics
 from ledgerlens.models.folds import kfold, stratified_kfold
 from ledgerlens.models.kernel import RbfSvm
 from ledgerlens.models.neighbours import NearestNeighbours
+from ledgerlens.models.perceptron import Perceptron
 from ledgerlens.models.scaling import standardize
 from ledgerlens.models.splits import split_tables
-from ledgerlens.models.trees import ExtraTrees
+from ledgerlens.models.trees import ExtraTrees, GradientBoosting, RandomForest
 
 FEATURES = [f"x{i}" for i in range(6)]
 
@@ -46,7 +46,7 @@ def _accuracy(scores):
 MODELS = {
     "gaussian_nb": lambda: GaussianNB(),
     "logistic_regression": lambda: L2Logistic(C=1.0),
-    "knn": lambda: NearestNeighbours(k=5, pivots=8, seed=1),
+    "knn": lambda: NearestNeighbours(k=5),
     "random_forest": lambda: RandomForest(trees=20, depth=5, features_per_split=2, min_leaf=3,
                                           seed=1),
     "extra_trees": lambda: ExtraTrees(trees=20, depth=5, features_per_split=2, seed=1),
@@ -86,7 +86,7 @@ def test_no_signal_in_shuffled_labels(spark, name):
 
 def test_knn_matches_brute_force(spark, separable):
     sp = separable[True]
-    got = NearestNeighbours(k=5, pivots=8, seed=1).score(sp).toPandas()
+    got = NearestNeighbours(k=5).score(sp).toPandas()
     train = sp.train.select("fold", "loan_id", "label", "x").toPandas()
     test = sp.evaluate.select("fold", "loan_id", "x").toPandas()
     want = {}
@@ -137,3 +137,24 @@ def test_standardize_uses_population_std(spark):
     for f in FEATURES:
         v = src[f].values
         np.testing.assert_allclose(got[f].values, (v - v.mean()) / v.std(ddof=0), rtol=1e-9)
+
+
+@pytest.mark.parametrize("forest, most", [(RandomForest(trees=20, depth=9, max_leaves=6), 6),
+                                          (ExtraTrees(trees=20, depth=9, max_leaves=9), 9)])
+def test_trees_keep_their_largest_number_of_leaves(forest, most):
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(400, 6))
+    model = forest.fit(x, (x[:, 0] * x[:, 1] > 0).astype(float), np.arange(400), rng)
+    bounds = [*model.roots, len(model.feature)]
+    leaves = [sum(f < 0 for f in model.feature[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
+    assert len(leaves) == 20 and max(leaves) == most
+    assert model.importances(6).sum() == pytest.approx(1)
+
+
+def test_larger_penalty_shrinks_the_weights():
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(200, 6))
+    y = (x[:, 0] > 0).astype(float)
+    sizes = [sum((w ** 2).sum() for w in Perceptron(hidden=16, penalty=p, max_iter=200, rate=0.01).fit(
+        x, y, np.arange(200), np.random.default_rng(1))) for p in (0.0, 1.0, 10.0)]
+    assert sizes[0] > sizes[1] > sizes[2]
