@@ -29,10 +29,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.graph import connected_components
-from ledgerlens.llm.storage import in_parts, stored
+from ledgerlens.llm.storage import in_parts, probably_in, stored
 
 GRAM_WORDS = 5
-FRAGMENT_BITS = 3                  # the order is cut into 8 fragments
+FRAGMENT_BITS = 2                  # the order is cut into 4 fragments
 COMMON_GRAMS = 200_000             # at most so many n-grams are ranked by frequency
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -221,7 +221,7 @@ def _linked(docs: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int)
     pairs = stored(pairs.distinct())
     needed = pairs.select(F.col("class_a").alias("class")).union(pairs.select("class_b")).distinct()
     texts = classes.join(needed, "class", "left_semi").select("row_key")
-    sets = stored(docs.join(texts, "row_key", "left_semi").select("text")
+    sets = stored(probably_in(docs, texts, "row_key").join(texts, "row_key", "left_semi").select("text")
                   .mapInArrow(_fragments, "class long, fragment int, grams array<long>"))
     # A set can be there twice when copies of a text lie in several tasks: hence the maximum.
     overlap = pairs.join(_side(sets, "a", "fragment"), "class_a") \

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.session import shared_dir
 
@@ -44,3 +45,19 @@ def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa
     for batch in batches:
         for start in range(0, max(batch.num_rows, 1), rows):
             yield batch.slice(start, rows)
+
+
+def probably_in(rows: DataFrame, wanted: DataFrame, key: str, buckets: int = 2048) -> DataFrame:
+    """``rows`` without most of those whose ``key`` (a hash) isn't in ``wanted``.
+
+    A join with few wanted keys then moves few of the large rows.  The keys set
+    bits of a bitmap with 32,768 bits per bucket, which is 8 MB at most and is
+    broadcast.  Every row with a wanted key stays.
+    """
+    bit = F.pmod(F.col(key), F.lit(buckets * 32_768)) + 1
+    bitmaps = wanted.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    place = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number(bit) == F.col("bucket")) \
+        .where(F.getbit(byte, (place % 8).cast("int")) == 1).select(rows.columns)
