@@ -1,8 +1,9 @@
 """From raw postings to the ledger, and per-day views of it.
 
 A posting delivered twice carries the same ``trans_id`` (the copies are
-identical), so every job first keeps one row per ``trans_id``.  That step
-shuffles on ``trans_id``, which spreads evenly however busy an account is.
+identical), so every job first keeps one row per posting.  That step shuffles on
+account and day, as the per-day views after it do: the ledger moves once, and a
+busy account stays spread over its days.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from ..functions.dates import calendar_parts, parse_yymmdd
 
 
 def distinct_postings(trans: DataFrame) -> DataFrame:
-    """One row per ``trans_id`` (repeated deliveries are identical copies)."""
-    return trans.dropDuplicates(["trans_id"])
+    """One row per posting (repeated deliveries are identical copies)."""
+    return trans.repartition("account_id", "date").dropDuplicates(["account_id", "date", "trans_id"])
 
 
 def validate_codes(trans: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """Monthly account panel: balance band, day-weighted mean balance and flows.
 
-Plan shape (three exchanges, none keyed on an account alone until the data is
+Plan shape (two exchanges, none keyed on an account alone until the data is
 down to one row per account-day):
 
-1. one row per ``trans_id`` (exchange on ``trans_id``),
-2. per account-day: closing balance and the day's inflow/outflow partials
-   (map-side partial aggregation, exchange on ``(account_id, day)``),
+1. one row per posting (exchange on ``(account_id, date)``),
+2. per account-day: closing balance and the day's inflow/outflow partials (the
+   same partitioning),
 3. per account: a ``lead`` window over its posting days gives each closing
    balance the run of days it holds for; runs are cut at month edges and
    weighted by their length, so the daily series is never materialised.

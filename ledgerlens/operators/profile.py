@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import is_loan_payment, normalized_code
 from ..functions.dates import decode_birth_number, parse_yymmdd, shift_months
-from .joins import bounded_broadcast
 
 GOOD_STATUSES = ("A", "C")
 BAD_STATUSES = ("B", "D")
@@ -165,8 +164,7 @@ def client_profile(account: DataFrame, disp: DataFrame, client: DataFrame,
     district."""
     carded = (card.select("disp_id").where(F.col("disp_id").isNotNull()).distinct()
               .withColumn("has_card", F.lit(1)))
-    dist = bounded_broadcast(district.select(F.col("A1").alias("account_district_id"),
-                                             *DISTRICT_FEATURES))
+    dist = district.select(F.col("A1").alias("account_district_id"), *DISTRICT_FEATURES)
     acct = account.select("account_id", F.col("district_id").alias("account_district_id"))
     lo = loans_decoded(loan).select("account_id", "loan_id", "status",
                                     F.col("start_date").alias("loan_date"), "amount",

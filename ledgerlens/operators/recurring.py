@@ -29,6 +29,14 @@ def recurring_signatures(ledger: DataFrame, ntimes: float = 5, keys=SIGNATURE_KE
     return signature_counts(ledger, keys).where(F.col("repetitions") >= ntimes)
 
 
+def _join_account(rows: DataFrame, per_account: DataFrame, spread_by: str, parts: int = 16) -> DataFrame:
+    """Join one row per account to an account's many rows.  These are spread over
+    ``parts`` tasks by ``spread_by``, as one account may have a large share."""
+    part = F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int")
+    copies = per_account.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return rows.withColumn("_part", part).join(copies, ["account_id", "_part"]).drop("_part")
+
+
 def account_months(ledger: DataFrame) -> DataFrame:
     """Calendar months from an account's first to its last posting month."""
     span = ledger.groupBy("account_id").agg(F.min("date").alias("d0"), F.max("date").alias("d1"))
@@ -43,7 +51,7 @@ def recurring_adaptive(ledger: DataFrame, share: float = 0.25) -> DataFrame:
     qualifies.
     """
     counts = signature_counts(ledger)
-    return (counts.join(account_months(ledger), "account_id")
+    return (_join_account(counts, account_months(ledger), "amount")
             .where(F.col("repetitions") >= F.lit(share) * F.col("months"))
             .select(*SIGNATURE_KEYS, "repetitions", "months"))
 
@@ -90,7 +98,7 @@ def recurring_rows(ledger: DataFrame, signatures: DataFrame, match: str = "colum
         F.bit_or(_bit(PURPOSE_LABELS, "k_symboltrans")).alias("purpose_mask"))
     amounts = signatures.groupBy("account_id", F.abs("amount").alias("abs_amount")).agg(
         F.bit_or(_amount_bits("amount", "amount2")).alias("amount_flags"))
-    lookup = amounts.join(codes, "account_id")
+    lookup = _join_account(amounts, codes, "abs_amount")
     postings = ledger.withColumn("abs_amount", F.abs("amount"))
     matched = postings.join(lookup, ["account_id", "abs_amount"])
     a_bit = F.when(F.col("amount") >= 0, F.lit(1)).otherwise(F.lit(2)).cast("long")

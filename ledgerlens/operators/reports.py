@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .joins import bounded_broadcast
 from .monthly import MONTHLY_METRICS
 
 # Child table -> [(reference column, parent table, parent key)].
@@ -34,7 +33,8 @@ def _orphans(name: str, df: DataFrame, tables: dict[str, DataFrame]) -> DataFram
     refs = REFERENCES.get(name, [])
     if not refs:
         return df.agg(F.lit(0).cast("long").alias("orphan_rows"))
-    rows = df
+    # One row per combination of references, so that a much used parent is no hot key.
+    rows = df.groupBy(*[col for col, _, _ in refs]).agg(F.count("*").alias("_n"))
     missing = []
     for i, (col, parent, key) in enumerate(refs):
         flag = f"_p{i}"
@@ -42,7 +42,8 @@ def _orphans(name: str, df: DataFrame, tables: dict[str, DataFrame]) -> DataFram
                 .distinct().withColumn(flag, F.lit(True)))
         rows = rows.join(keys, F.col(col) == F.col(f"_k{i}"), "left")
         missing.append(F.col(flag).isNull())
-    return rows.agg(F.count_if(reduce(lambda a, b: a | b, missing)).alias("orphan_rows"))
+    orphans = F.sum(F.when(reduce(lambda a, b: a | b, missing), F.col("_n")))
+    return rows.agg(F.coalesce(orphans, F.lit(0)).alias("orphan_rows"))
 
 
 def validate_bank_tables(tables: dict[str, DataFrame]) -> DataFrame:
@@ -112,27 +113,21 @@ def cohort_monthly(panel: DataFrame, accounts: DataFrame, skip: int = 6,
 
     ``accounts`` is the number of cohort accounts with the month; ``mean`` is
     the sum of non-NULL values / accounts and ``std`` the root of the summed
-    squared deviations of non-NULL values / accounts.  Groups (month, metric)
-    are few and large: the first pass is a map-side-combined aggregate and the
-    means table (bounded by months × metrics) is broadcast for the second."""
-    from pyspark.sql import Window
+    squared deviations of non-NULL values / accounts.  With n values of mean a
+    and population variance v, the squared deviations from m add up to
+    n·v + n·(a - m)², so one map-side-combined pass is enough."""
     cohort = accounts.select("account_id").where(F.col("account_id").isNotNull()).distinct()
     rows = panel.join(cohort, "account_id", "left_semi")
     w = Window.partitionBy("account_id").orderBy("month_end")
     rows = rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") > skip).drop("_n")
-    long = long_panel(rows, metrics)
-    first = long.groupBy("month_end", "metric").agg(
-        F.count(F.lit(1)).alias("accounts"), F.sum("value").alias("_sum"))
-    means = first.select("month_end", "metric", "accounts",
-                         (F.coalesce(F.col("_sum"), F.lit(0.0)) / F.col("accounts")).alias("mean"))
-    means_b = bounded_broadcast(means)
-    dev = (long.join(means_b.select("month_end", "metric", F.col("mean").alias("_m")),
-                     ["month_end", "metric"])
-           .groupBy("month_end", "metric")
-           .agg(F.sum((F.col("value") - F.col("_m")) * (F.col("value") - F.col("_m"))).alias("_ss")))
-    return (means.join(dev, ["month_end", "metric"])
-            .select("month_end", "metric", "accounts", "mean",
-                    F.sqrt(F.coalesce(F.col("_ss"), F.lit(0.0)) / F.col("accounts")).alias("std")))
+    groups = long_panel(rows, metrics).groupBy("month_end", "metric").agg(
+        F.count("*").alias("accounts"), F.count("value").alias("_n"), F.avg("value").alias("_a"),
+        F.var_pop("value").alias("_v"))
+    mean = F.coalesce(F.col("_n") * F.col("_a") / F.col("accounts"), F.lit(0.0))
+    apart = F.col("_a") - F.col("mean")
+    squares = F.coalesce(F.col("_n") * (F.col("_v") + apart * apart), F.lit(0.0))
+    return groups.withColumn("mean", mean).select(
+        "month_end", "metric", "accounts", "mean", F.sqrt(squares / F.col("accounts")).alias("std"))
 
 
 def account_statement(panel: DataFrame, accounts: DataFrame, cohort: DataFrame) -> DataFrame:
@@ -143,7 +138,7 @@ def account_statement(panel: DataFrame, accounts: DataFrame, cohort: DataFrame)
         F.max(F.when(F.col("metric") == "balance_avg", F.col("mean"))).alias("cohort_balance_avg"),
         F.max(F.when(F.col("metric") == "savings", F.col("mean"))).alias("cohort_savings"))
     rows = panel.join(chosen, "account_id", "left_semi")
-    return (rows.join(bounded_broadcast(c), "month_end", "left")
+    return (rows.join(c, "month_end", "left")
             .select("account_id", "month_end", "balance_min", "balance_max", "balance_avg",
                     "pos_sum", "neg_sum", "savings", "pos_count", "neg_count",
                     "cohort_balance_avg", "cohort_savings"))
@@ -173,7 +168,7 @@ def range_histogram(spark: SparkSession, values: DataFrame, column: str, bins: i
     (widened by 0.5 each side when they are equal); the last bin includes the
     maximum; NULL values are ignored; groups without values give no rows.
 
-    Only the per-group ranges (one row per group) are joined back, broadcast."""
+    Only the per-group ranges (one row per group) are joined back."""
     v = F.col(column)
     vals = values.where(v.isNotNull())
     g = list(group_cols)
@@ -183,10 +178,9 @@ def range_histogram(spark: SparkSession, values: DataFrame, column: str, bins: i
     ranges = ranges.select(*g, F.when(same, F.col("_lo") - 0.5).otherwise(F.col("_lo")).alias("_lo"),
                            F.when(same, F.col("_hi") + 0.5).otherwise(F.col("_hi")).alias("_hi"))
     ranges = ranges.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(bins))
-    ranges_b = bounded_broadcast(ranges.withColumn("_j", F.lit(1)))
     keyed = vals.withColumn("_j", F.lit(1))
     b = F.least(F.floor((v - F.col("_lo")) / F.col("_w")).cast("int") + 1, F.lit(bins))
-    counted = (keyed.join(ranges_b, [*g, "_j"])
+    counted = (keyed.join(ranges.withColumn("_j", F.lit(1)), [*g, "_j"])
                .groupBy(*g, b.alias("bin")).agg(F.count(F.lit(1)).alias("rows")))
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"),
                                            F.lit(1).alias("_j"))

@@ -18,13 +18,13 @@ from ..models.trees import ExtraTrees, GradientBoosting, RandomForest
 from ..operators import alignment as AL
 from ..operators import features as FE
 from ..operators import ledger as L
-from ..operators import profile as PR
 from ..operators.monthly import monthly_stats
-from ..session import shared_dir, table_path
-from ..sources.bank import read_bank_tables, read_table
+from ..session import checkpointed, shared_dir, table_path
+from ..sources.bank import read_table
 from ..sources.stage import export_csv, stage_table
-from .features import feature_table_of, panel_of
+from .features import feature_table_of, loan_panel_of, panel_of
 from .models import SEED, model_input_of
+from .profile import client_profile_of
 
 
 def monthly_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,44 +32,42 @@ def monthly_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries, and write the monthly panel keyed by account and month."""
     trans = L.validate_codes(read_table(spark, data_dir, "trans"))
     panel = monthly_stats(L.normalize_ledger(trans))
-    return stage_table(panel, table_path(spark, "monthly_panel"),
+    return stage_table(panel, table_path(spark, "monthly_panel", data_dir),
                        cluster_by=("account_id",), sort_by=("account_id", "month_end"))
 
 
 def stage_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly panel written as a table and read back unchanged."""
-    return stage_table(panel_of(spark, data_dir), table_path(spark, "staged_panel"))
+    return stage_table(panel_of(spark, data_dir), table_path(spark, "staged_panel", data_dir))
 
 
 def client_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = read_bank_tables(spark, data_dir, ("account", "disp", "client", "district", "card",
-                                           "loan", "trans"))
-    profile = PR.client_profile(t["account"], t["disp"], t["client"], t["district"], t["card"],
-                                t["loan"], L.normalize_ledger(t["trans"]))
-    return stage_table(profile, table_path(spark, "client_profile"), cluster_by=("account_id",))
+    """The client profile, written as a table."""
+    return stage_table(client_profile_of(spark, data_dir), table_path(spark, "client_profile", data_dir),
+                       cluster_by=("account_id",))
 
 
 def loan_lags_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 months before and 60 from each loan's start, written as two
     tables; returns both read back as one (offsets -20..-1 and 1..60)."""
-    panel = panel_of(spark, data_dir)
+    panel = checkpointed(loan_panel_of(spark, data_dir))     # read once for each table
     loan = read_table(spark, data_dir, "loan")
     cols = ["loan_id", "account_id", "k", "start_date", "month_end",
             *AL.LAG_METRICS]
     back = AL.align_months(panel, loan, 20, True).withColumn("k", -F.col("k")).select(*cols)
     fwd = AL.align_months(panel, loan, 60, False).select(*cols)
-    b = stage_table(back, table_path(spark, "loan_months_before"), cluster_by=("loan_id",))
-    f = stage_table(fwd, table_path(spark, "loan_months_after"), cluster_by=("loan_id",))
+    b = stage_table(back, table_path(spark, "loan_months_before", data_dir), cluster_by=("loan_id",))
+    f = stage_table(fwd, table_path(spark, "loan_months_after", data_dir), cluster_by=("loan_id",))
     return b.unionByName(f)
 
 
 def model_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 47 features and class per loan, exported as CSV (loan_id first)."""
-    return export_csv(feature_table_of(spark, data_dir), table_path(spark, "loan_features_csv"))
+    return export_csv(feature_table_of(spark, data_dir), table_path(spark, "loan_features_csv", data_dir))
 
 
 def export_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_csv(feature_table_of(spark, data_dir), table_path(spark, "exported_features"))
+    return export_csv(feature_table_of(spark, data_dir), table_path(spark, "exported_features", data_dir))
 
 
 def model_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +76,7 @@ def model_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     and lift."""
     scores = CV.cross_validate(model_input_of(spark, data_dir), k=4, repeats=2, seed=SEED,
                                score_train=False)
-    stored = stage_table(scores, table_path(spark, "model_comparison_scores"),
-                         cluster_by=("model",))
+    stored = stage_table(scores, table_path(spark, "model_comparison_scores", data_dir))
     metrics = classification_metrics(stored.where(F.col("split") == "test"),
                                      ("model", "repeat", "fold"))
     return model_leaderboard(metrics).select("model", "metric", "mean", "std", "min", "max",
@@ -92,7 +89,7 @@ def loan_ranking_job(spark: SparkSession, data_dir: str, repeats: int = 20) -> D
     data = model_input_of(spark, data_dir)
     sp = split_tables(data, FE.feature_names(), 4, repeats, SEED, scale=False)
     scores = CV.make_model("random_forest", SEED).score(sp)
-    stored = stage_table(scores, table_path(spark, "loan_ranking_scores"))
+    stored = stage_table(scores, table_path(spark, "loan_ranking_scores", data_dir))
     curve = lift_curve(stored, fold_cols=("repeat", "fold"))
     return curve.drop("folds")
 
@@ -114,7 +111,7 @@ def learning_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
          linspace(0.3, 1.0, 5), False),
     ]
     curve = learning_curve(data, models, k=10)
-    return stage_table(curve, table_path(spark, "learning_curves"))
+    return stage_table(curve, table_path(spark, "learning_curves", data_dir))
 
 
 def _ranked(imp: DataFrame, top: int) -> DataFrame:
@@ -150,9 +147,9 @@ def loan_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     features = feature_table_of(spark, data_dir).checkpoint()
     data = CV.model_input(features)
     scores = CV.out_of_fold(data, "random_forest", k=4, seed=SEED)
-    stored = stage_table(scores, table_path(spark, "loan_scores"), cluster_by=("loan_id",))
+    stored = stage_table(scores, table_path(spark, "loan_scores", data_dir), cluster_by=("loan_id",))
     loans, scored = features.count(), data.count()
     report = spark.createDataFrame([(loans, scored, loans - scored)],
                                    "loans long, scored long, left_out_null_features long")
-    stage_table(report, table_path(spark, "loan_scores_report"))
+    stage_table(report, table_path(spark, "loan_scores_report", data_dir))
     return stored

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.codes import decode_operation, decode_purpose, decode_type, signed_amount
+from ..functions.codes import (decode_operation, decode_purpose, decode_type, is_loan_payment,
+                               signed_amount)
 from ..functions.dates import calendar_parts, parse_yymmdd
 from ..operators import ledger as L
 from ..operators import monthly as M
-from ..session import table_path
+from ..session import checkpointed
 from ..sources.bank import read_table
-from ..sources.stage import stage_table
 
 
 def trans_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,18 +23,25 @@ def ledger_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.normalize_ledger(trans_of(spark, data_dir))
 
 
-def staged_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The normalised ledger written once as a table in the shared folder and
-    read back.
+def loan_ledger_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The normalised ledger of the accounts that have a loan."""
+    borrowers = read_table(spark, data_dir, "loan").select("account_id").distinct()
+    return L.normalize_ledger(trans_of(spark, data_dir).join(borrowers, "account_id", "left_semi"))
+
+
+def instalments_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The normalised ledger's loan instalments.  Other postings are left out
+    before any row moves."""
+    return L.normalize_ledger(trans_of(spark, data_dir).where(is_loan_payment("k_symbol")))
+
 
-    Queries that use the ledger several times (panel, signatures, account
-    spans, matched postings) read this table instead of repeating the scan,
-    decoding and the de-duplicating exchange on ``trans_id`` for every use;
-    the written table also survives the loss of executors.  The table name is
-    derived from the input folder, and a rerun overwrites it.
-    """
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:16]
-    return stage_table(ledger_of(spark, data_dir), table_path(spark, f"ledger-{digest}"))
+def stored_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the normalised ledger that panel and recurring payments
+    use, computed once for queries that read them several times.  Every call
+    writes a place of its own, so earlier results stay readable."""
+    return checkpointed(ledger_of(spark, data_dir).select(
+        "trans_id", "account_id", "date", "typetrans", "operationtrans", "k_symboltrans", "amount",
+        "amount2", "balance"))
 
 
 def parse_yymmdd_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,11 +82,12 @@ def account_ledger_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """History of every account holding a loan of status B (finished, unpaid)."""
     loans = read_table(spark, data_dir, "loan")
     chosen = loans.where(F.upper(F.trim("status")) == "B").select("account_id")
-    return L.account_ledger(ledger_of(spark, data_dir), chosen)
+    postings = trans_of(spark, data_dir).join(chosen, "account_id", "left_semi")
+    return L.account_ledger(L.normalize_ledger(postings), chosen)
 
 
 def loan_payments_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.loan_payments(ledger_of(spark, data_dir))
+    return L.loan_payments(instalments_of(spark, data_dir))
 
 
 def end_of_day_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import decode_birth_number
 from ..operators import profile as PR
 from ..sources.bank import read_bank_tables, read_table
-from .ledger import ledger_of
+from .ledger import instalments_of
 
 
 def _t(spark, data_dir, *names):
@@ -42,7 +42,7 @@ def holder_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repayment_progress_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PR.repayment_progress(read_table(spark, data_dir, "loan"), ledger_of(spark, data_dir))
+    return PR.repayment_progress(read_table(spark, data_dir, "loan"), instalments_of(spark, data_dir))
 
 
 def borrowers_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def borrowers_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir, "account", "loan")
-    return PR.loan_summary(t["account"], t["loan"], ledger_of(spark, data_dir))
+    return PR.loan_summary(t["account"], t["loan"], instalments_of(spark, data_dir))
 
 
 def loan_end_date_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def loan_end_date_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loan_ratios_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PR.loan_ratios(read_table(spark, data_dir, "loan"), ledger_of(spark, data_dir))
+    return PR.loan_ratios(read_table(spark, data_dir, "loan"), instalments_of(spark, data_dir))
 
 
 def age_at_loan_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def age_at_loan_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_profile_of(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir, "account", "disp", "client", "district", "card", "loan")
     return PR.client_profile(t["account"], t["disp"], t["client"], t["district"], t["card"],
-                             t["loan"], ledger_of(spark, data_dir))
+                             t["loan"], instalments_of(spark, data_dir))
 
 
 def loans_with_status(spark: SparkSession, data_dir: str, *statuses: str) -> DataFrame:

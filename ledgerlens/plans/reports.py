@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from ..operators import reports as RP
 from ..operators.monthly import monthly_stats
+from ..session import checkpointed
 from ..sources.bank import read_bank_tables, read_table
 from .ledger import ledger_of
+from .features import loan_panel_of
 from .profile import client_profile_of, loans_with_status
 
 
@@ -41,11 +43,11 @@ def good_cohort_monthly(spark: SparkSession, data_dir: str, panel: DataFrame) ->
 
 
 def cohort_monthly_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return good_cohort_monthly(spark, data_dir, monthly_stats(ledger_of(spark, data_dir)))
+    return good_cohort_monthly(spark, data_dir, loan_panel_of(spark, data_dir))
 
 
 def account_statement_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = monthly_stats(ledger_of(spark, data_dir))
+    panel = checkpointed(loan_panel_of(spark, data_dir))     # read for the accounts and for their cohort
     bad = loans_with_status(spark, data_dir, "B")
     return RP.account_statement(panel, bad, good_cohort_monthly(spark, data_dir, panel))
 
@@ -63,13 +65,13 @@ def remaining_payments_histogram_query(spark: SparkSession, data_dir: str) -> Da
 def remaining_share_histogram_query(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _finished_unpaid(spark, data_dir).select(
         F.try_divide(F.col("remaining") * F.lit(100.0), F.col("duration")).alias("v"))
-    return RP.range_histogram(spark, rows, "v", 10)
+    return RP.range_histogram(spark, checkpointed(rows), "v", 10)
 
 
 def compare_distributions_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good (A, C) versus bad (B, D) accounts: histograms of each account's mean
     and sample std of monthly ``balance_avg``."""
-    panel = monthly_stats(ledger_of(spark, data_dir))
+    panel = loan_panel_of(spark, data_dir)
     summary = RP.account_summary(panel, metrics=("balance_avg",))
     loan = read_table(spark, data_dir, "loan")
     s = F.upper(F.trim("status"))
@@ -79,5 +81,5 @@ def compare_distributions_query(spark: SparkSession, data_dir: str) -> DataFrame
     per_account = summary.join(pops, "account_id").select("population", "account_id",
                                                            "mean", "std")
     long = per_account.unpivot(["population", "account_id"], ["mean", "std"], "stat", "value")
-    hist = RP.range_histogram(spark, long, "value", 100, group_cols=("population", "stat"))
+    hist = RP.range_histogram(spark, checkpointed(long), "value", 100, group_cols=("population", "stat"))
     return hist.withColumnRenamed("rows", "accounts")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and shuffle
 # sizes at runtime (and splits skewed join partitions), and all dates are
@@ -51,6 +52,14 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    """Location of a named result table inside the shared folder."""
-    return os.path.join(shared_dir(spark), "tables", name)
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df``, computed once and written to a fresh place in the shared folder."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def table_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Location of a named result table inside the shared folder.  Each input
+    folder has its own, so a job over one leaves the other's result alone."""
+    folder = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return os.path.join(shared_dir(spark), "tables", folder, name)

@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from .schemas import BANK_SCHEMAS, BANK_TABLES
 
 
+#: Names of the bank's text files that differ from the table's.
+TEXT_FILES = {"standing_order": "order"}
+
+
 class SchemaMismatch(ValueError):
     """A stored table does not have the declared column types."""
 
@@ -37,7 +41,7 @@ def read_table(spark: SparkSession, directory: str, name: str, fmt: str = "parqu
     ``fmt='parquet'`` reads ``<directory>/<name>.parquet`` and, with ``check``,
     fails when a stored column type differs from the declared one.
     ``fmt='asc'`` reads the bank's ``;``-delimited text export
-    ``<directory>/<name>.asc`` and fails on the first malformed row; an empty
+    ``<directory>/<name>.asc`` (``order.asc`` for standing orders) and fails on the first malformed row; an empty
     field, quoted or not, is read as NULL (surrounding spaces are kept, so a
     purpose of one space stays one space).
     """
@@ -48,7 +52,7 @@ def read_table(spark: SparkSession, directory: str, name: str, fmt: str = "parqu
             _check_parquet_schema(spark, path, name)
         return spark.read.schema(schema).parquet(path)
     if fmt == "asc":
-        path = os.path.join(directory, f"{name}.asc")
+        path = os.path.join(directory, f"{TEXT_FILES.get(name, name)}.asc")
         return spark.read.csv(path, sep=";", header=True, schema=schema, mode="FAILFAST",
                               quote='"', ignoreLeadingWhiteSpace=False,
                               ignoreTrailingWhiteSpace=False)

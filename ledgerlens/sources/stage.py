@@ -8,7 +8,6 @@ start from the stored rows instead of recomputing them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
 
 def stage_table(df: DataFrame, path: str, cluster_by=(), sort_by=()) -> DataFrame:
@@ -32,7 +31,3 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
     field.  Returns the rows read back with ``df``'s schema."""
     df.write.mode("overwrite").option("header", True).option("nullValue", "").csv(path)
     return df.sparkSession.read.schema(df.schema).option("header", True).csv(path)
-
-
-def schema_of(df: DataFrame) -> T.StructType:
-    return df.schema

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.sources.bank import SchemaMismatch, read_bank_tables, read_table
+from ledgerlens.sources.bank import TEXT_FILES, SchemaMismatch, read_bank_tables, read_table
 from ledgerlens.sources.schemas import BANK_TABLES
 from ledgerlens.sources.stage import export_csv, stage_table
 
@@ -29,7 +29,7 @@ def test_text_export_reads_like_parquet(spark):
         (df.write.mode("overwrite").option("sep", ";").option("header", True)
          .option("nullValue", "").option("emptyValue", '""')
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-         .csv(os.path.join(out, f"{name}.asc")))
+         .csv(os.path.join(out, f"{TEXT_FILES.get(name, name)}.asc")))
     text = read_bank_tables(spark, out, fmt="asc")
     assert set(text) == set(BANK_TABLES)
     for name in BANK_TABLES:
