@@ -39,10 +39,18 @@ _SPELLING = (r"(?<=licen)[cs]|(?<=[a-z]{2}i)[sz](?=(e[drs]?|ing|ations?)\b)|(?<=
              r"|(?<=\bhttp)s")
 
 
+def _without_copyright(text: Column) -> Column:
+    text = F.lower(text)
+    has_one = F.lit(False)
+    for sign in ("copyright", "(c)", "©", "all rights reserved"):
+        has_one = has_one | text.contains(sign)
+    return F.when(has_one, F.regexp_replace(text, _COPYRIGHT_LINE, " ")).otherwise(text)
+
+
 def canonical(text: Column) -> Column:
     """A whole text without case, punctuation, copyright lines and differences
     in spelling."""
-    words = F.regexp_replace(F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, " "), r"[^\p{L}\p{N}]+", " ")
+    words = F.regexp_replace(_without_copyright(text), r"[^\p{L}\p{N}]+", " ")
     return F.trim(F.regexp_replace(words, _SPELLING, ""))
 
 
@@ -50,6 +58,12 @@ def _digest(text: Column) -> Column:
     return F.sha2(canonical(text), 256)
 
 
+def _letters(text: Column) -> Column:
+    """A hash of the letters that no rule above touches: texts of one canonical
+    form agree on it, and it costs far less."""
+    return F.xxhash64(F.regexp_replace(_without_copyright(text), "[^bgkmpvy0-9]+", ""))
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``license`` (SPDX identifier), ``is_notice`` and ``text`` of the licences
     and notices that come with the library.  A licence is known with and without
@@ -73,13 +87,14 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     no licence.
     """
     known = known_licenses(docs.sparkSession) if known is None else known
-    known = known.select(_digest(F.col("text")).alias("digest"), "license", "is_notice").where(
-        F.length("text") > 0).groupBy("digest", "is_notice").agg(F.min("license").alias("license"))
+    known = known.where(F.length(canonical(F.col("text"))) > 0).groupBy(
+        _letters(F.col("text")).alias("letters"), _digest(F.col("text")).alias("digest"), "is_notice") \
+        .agg(F.min("license").alias("license"))
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text")
     lines = texts.select("row_key", F.explode(F.split("text", r"\n")).alias("text"), F.lit(True).alias("is_notice"))
     found = texts.withColumn("is_notice", F.lit(False)).unionByName(lines) \
-        .where(F.length("text") > 0).withColumn("digest", _digest(F.col("text"))) \
-        .join(F.broadcast(known), ["digest", "is_notice"]) \
+        .where(F.length("text") > 0).withColumn("letters", _letters(F.col("text"))) \
+        .join(F.broadcast(known), ["letters", "is_notice"]).where(_digest(F.col("text")) == F.col("digest")) \
         .groupBy("row_key").agg(F.min(F.when(~F.col("is_notice"), F.col("license"))).alias("license"),
                                 F.array_sort(F.collect_set(F.when(F.col("is_notice"), F.col("license")))).alias("notices"))
     return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key")).join(found, "row_key", "left").select(
