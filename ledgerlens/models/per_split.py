@@ -14,11 +14,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .splits import SCORE_COLUMNS, Splits
 
+MODEL_FIELDS = "repeat int, fold int, model binary"
+
+
+def save_models(spark: SparkSession, models: dict, path: str) -> dict:
+    """Write fitted models as a table (overwrite) and return them as read back."""
+    rows = [(repeat, fold, pickle.dumps(model)) for (repeat, fold), model in models.items()]
+    spark.createDataFrame(rows, MODEL_FIELDS).write.mode("overwrite").parquet(path)
+    return _loaded(spark.read.schema(MODEL_FIELDS).parquet(path))
+
+
+def _loaded(fitted: DataFrame) -> dict:
+    return {(r["repeat"], r["fold"]): pickle.loads(r["model"]) for r in fitted.collect()}
+
 
 class SplitClassifier:
     """Base: a subclass says how to fit arrays and how to predict."""
@@ -54,11 +67,13 @@ class SplitClassifier:
 
         # More partitions than splits, so that few tasks get two of them.
         fitted = learned.repartition(4 * len(splits.keys), *split).groupBy(*split).applyInPandas(
-            fit, "repeat int, fold int, model binary")
-        return {(r["repeat"], r["fold"]): pickle.loads(r["model"]) for r in fitted.collect()}
+            fit, MODEL_FIELDS)
+        return _loaded(fitted)
 
-    def score(self, splits: Splits) -> DataFrame:
-        models = splits.train.sparkSession.sparkContext.broadcast(self.models(splits))
+    def score(self, splits: Splits, models: dict | None = None) -> DataFrame:
+        """Score ``splits.evaluate`` with ``models`` (default: fitted here)."""
+        models = self.models(splits) if models is None else models
+        models = splits.train.sparkSession.sparkContext.broadcast(models)
 
         def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:

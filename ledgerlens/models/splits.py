@@ -35,7 +35,7 @@ class Splits:
     feature_names: list[str]
 
 
-def _finish(df: DataFrame, features) -> DataFrame:
+def finish(df: DataFrame, features) -> DataFrame:
     x = F.array(*[F.col(f).cast("double") for f in features])
     label = F.col("class").cast("double").alias("label", metadata=LABEL_META)
     return df.select("repeat", "fold", *[c for c in ("split",) if c in df.columns], "loan_id",
@@ -62,7 +62,7 @@ def split_tables(data: DataFrame, features, k: int = 4, repeats: int = 1, seed:
         stats = fold_scaler(folded.withColumnRenamed("own_fold", "fold"), features)
         train = apply_scaler(train, stats, features)
         evaluate = apply_scaler(evaluate, stats, features)
-    train = _finish(train, features).checkpoint()
-    evaluate = _finish(evaluate, features).checkpoint()
+    train = finish(train, features).checkpoint()
+    evaluate = finish(evaluate, features).checkpoint()
     keys = [(r, f) for r in range(repeats) for f in range(k)]
     return Splits(train, evaluate, keys, features)

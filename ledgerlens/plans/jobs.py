@@ -4,25 +4,33 @@ written.  Writes overwrite, so a rerun after a stop leaves no duplicates."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import parse_yymmdd
 from ..models import crossval as CV
 from ..models.classifiers import GaussianNB, L2Logistic
 from ..models.boosting import RealAdaBoost
 from ..models.evaluation import classification_metrics, lift_curve, model_leaderboard
 from ..models.learning import learning_curve, linspace
 from ..models.neighbours import NearestNeighbours
-from ..models.splits import split_tables
+from ..models.ordinal import row_position
+from ..models.per_split import save_models
+from ..models.splits import Splits, finish, split_tables
 from ..models.trees import ExtraTrees, GradientBoosting, RandomForest
 from ..operators import alignment as AL
 from ..operators import features as FE
 from ..operators import ledger as L
+from ..operators.arrears import loan_arrears
 from ..operators.monthly import monthly_stats
-from ..session import checkpointed, shared_dir, table_path
-from ..sources.bank import read_table
+from ..session import checkpointed, table_path
+from ..sources.bank import describe_columns, read_bank_tables, read_table
 from ..sources.stage import export_csv, stage_table
 from .features import feature_table_of, loan_panel_of, panel_of
+from .ledger import instalments_of
 from .models import SEED, model_input_of
 from .profile import client_profile_of
 
@@ -115,7 +123,6 @@ def learning_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ranked(imp: DataFrame, top: int) -> DataFrame:
-    from pyspark.sql import Window
     w = Window.partitionBy("model").orderBy(F.desc("importance"), "feature")
     return (imp.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= top).select("model", "rank", "feature", "importance"))
@@ -140,16 +147,84 @@ def feature_importance_job(spark: SparkSession, data_dir: str, top: int = 45) ->
     return _ranked(spark.createDataFrame(rows, "model string, feature string, importance double"), top)
 
 
+def _write_scores_report(spark: SparkSession, data_dir: str, features: DataFrame) -> DataFrame:
+    complete = F.lit(True)
+    for name in FE.feature_names():
+        complete = complete & F.col(name).isNotNull()
+    per_loan = features.groupBy("loan_id").agg(F.bool_and(complete).alias("complete"))
+    report = per_loan.agg(F.count("*").alias("loans"), F.count_if("complete").alias("scored"),
+                          F.count_if(~F.col("complete")).alias("left_out"))
+    return stage_table(report, table_path(spark, "loan_scores_report", data_dir))
+
+
+def loan_scores_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans in the feature table, loans scored, and loans left out because a
+    feature is missing; written beside the scores."""
+    return _write_scores_report(spark, data_dir, feature_table_of(spark, data_dir))
+
+
 def loan_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold random-forest probability of default for every loan with
     complete features; writes the scores and a report of loans left out."""
-    shared_dir(spark)
-    features = feature_table_of(spark, data_dir).checkpoint()
-    data = CV.model_input(features)
-    scores = CV.out_of_fold(data, "random_forest", k=4, seed=SEED)
-    stored = stage_table(scores, table_path(spark, "loan_scores", data_dir), cluster_by=("loan_id",))
-    loans, scored = features.count(), data.count()
-    report = spark.createDataFrame([(loans, scored, loans - scored)],
-                                   "loans long, scored long, left_out_null_features long")
-    stage_table(report, table_path(spark, "loan_scores_report", data_dir))
-    return stored
+    features = checkpointed(feature_table_of(spark, data_dir))
+    scores = CV.out_of_fold(CV.model_input(features), "random_forest", k=4, seed=SEED)
+    _write_scores_report(spark, data_dir, features)
+    return stage_table(scores, table_path(spark, "loan_scores", data_dir), cluster_by=("loan_id",))
+
+
+def running_loan_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn default risk from finished loans, save the model, and rank the
+    running loans by the risk that the saved model gives them."""
+    names = FE.feature_names()
+    status = read_table(spark, data_dir, "loan").select("loan_id", F.upper(F.trim("status")).alias("status"))
+    loans = checkpointed(feature_table_of(spark, data_dir).join(status, "loan_id"))
+    running = loans.where(F.col("status").isin("C", "D")).select("loan_id", "class")
+
+    def rows(*statuses: str) -> DataFrame:
+        chosen = FE.complete_rows(loans.where(F.col("status").isin(*statuses)), names)
+        return finish(chosen.withColumns({"repeat": F.lit(0), "fold": F.lit(0), "split": F.lit("test")}), names)
+
+    splits = Splits(rows("A", "B"), rows("C", "D"), [(0, 0)], names)
+    forest = CV.make_model("random_forest", SEED)
+    models = save_models(spark, forest.models(splits), table_path(spark, "running_loan_model", data_dir))
+    p_default = F.col("p_default") if models else F.lit(None).cast("double")
+    scored = checkpointed(forest.score(splits, models).select(
+        "loan_id", p_default.alias("p_default"), (-p_default).alias("safety")).where("p_default is not null"))
+    ranked = row_position(scored, "safety", "loan_id").select(
+        "loan_id", "p_default", (F.col("pos") + 1).cast("long").alias("risk_rank"))
+    return stage_table(running.join(ranked, "loan_id", "left").select("loan_id", "class", "p_default", "risk_rank"),
+                       table_path(spark, "running_loan_scores", data_dir))
+
+
+def forest_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validate random forests of every combination of depth and largest
+    number of leaves on the same folds, best first."""
+    splits = split_tables(model_input_of(spark, data_dir), FE.feature_names(), 4, 2, SEED, scale=False)
+    settings = [(depth, leaves) for depth in (5, 6, 7) for leaves in (15, 20)]
+
+    def score(setting: tuple[int, int]) -> DataFrame:
+        depth, leaves = setting
+        scores = RandomForest(depth=depth, max_leaves=leaves, seed=SEED).score(splits)
+        return scores.withColumns({"depth": F.lit(depth), "leaves": F.lit(leaves)})
+
+    with ThreadPoolExecutor(max_workers=len(settings)) as pool:
+        scores = reduce(DataFrame.unionByName, pool.map(score, settings))
+    folds = classification_metrics(scores, ("depth", "leaves", "repeat", "fold"))
+    best_first = Window.orderBy(F.desc("accuracy_mean"), "depth", "leaves")      # of six rows
+    return folds.groupBy("depth", "leaves").agg(
+        F.avg("accuracy").alias("accuracy_mean"), F.stddev_samp("accuracy").alias("accuracy_std"),
+        F.avg("lift").alias("lift_mean")).withColumn("setting_rank", F.row_number().over(best_first))
+
+
+def loan_arrears_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instalments due and paid per borrowing account and month."""
+    last = read_table(spark, data_dir, "trans").agg(F.max(parse_yymmdd("date")).alias("last_day"))
+    return loan_arrears(read_table(spark, data_dir, "loan"), instalments_of(spark, data_dir), last)
+
+
+def load_bank_files(spark: SparkSession, files_dir: str) -> DataFrame:
+    """Load the bank's text export into typed tables and describe every column.
+    A field that doesn't fit its column's type fails the job."""
+    tables = read_bank_tables(spark, files_dir, fmt="asc")
+    loaded = {name: stage_table(df, table_path(spark, f"bank_{name}", files_dir)) for name, df in tables.items()}
+    return reduce(DataFrame.unionByName, [describe_columns(name, df) for name, df in loaded.items()])

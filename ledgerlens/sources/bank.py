@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .schemas import BANK_SCHEMAS, BANK_TABLES
 
@@ -54,7 +55,7 @@ def read_table(spark: SparkSession, directory: str, name: str, fmt: str = "parqu
     if fmt == "asc":
         path = os.path.join(directory, f"{TEXT_FILES.get(name, name)}.asc")
         return spark.read.csv(path, sep=";", header=True, schema=schema, mode="FAILFAST",
-                              quote='"', ignoreLeadingWhiteSpace=False,
+                              quote='"', escape='"', ignoreLeadingWhiteSpace=False,
                               ignoreTrailingWhiteSpace=False)
     raise ValueError(f"unknown format {fmt!r}")
 
@@ -63,3 +64,19 @@ def read_bank_tables(spark: SparkSession, directory: str, names=BANK_TABLES,
                      fmt: str = "parquet") -> dict[str, DataFrame]:
     """Read several bank tables; returns ``{name: DataFrame}``."""
     return {name: read_table(spark, directory, name, fmt) for name in names}
+
+
+def describe_columns(name: str, df: DataFrame) -> DataFrame:
+    """Per column of a table: its text ``file``, ``type``, ``rows``, ``filled``
+    rows and ``distinct_values``.  Equal values are counted together first, so
+    one that fills a column is no hot key."""
+    columns = df.sparkSession.createDataFrame(
+        [(name, f.name, f"{TEXT_FILES.get(name, name)}.asc", f.dataType.simpleString()) for f in df.schema],
+        "table string, column string, file string, type string")
+    values = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns]) \
+        .unpivot([], df.columns, "column", "value").groupBy("column", "value").agg(F.count("*").alias("n"))
+    counts = values.groupBy("column").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("filled"),
+        F.count("value").alias("distinct_values"))
+    return columns.join(counts, "column", "left").fillna(0, ["rows", "filled", "distinct_values"]).select(
+        "table", "column", "file", "type", "rows", "filled", "distinct_values")
