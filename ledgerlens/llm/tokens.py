@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import functools
 import os
+import struct
 import unicodedata
 
-import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 340_000
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -39,8 +39,12 @@ class TextEncoder:
 
 
 class _Parts(dict):
+    """Ids of text parts.  When it is full, the words of before stay aside, and
+    those that occur again are taken over."""
+
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        self.before: dict[str, bytes] = {}
         to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {}
         for code in range(128, 0x250):      # Latin letters as the model spells their bytes
@@ -48,21 +52,22 @@ class _Parts(dict):
 
     def __missing__(self, part: str) -> bytes:
         if len(self) > REMEMBERED_WORDS:
+            self.before = self.copy()
             self.clear()
-        if part[-1:] in (".", ",") and part[-2:-1].isalpha():
-            ids = self[part[:-1]] + self[part[-1]]
-        elif part.isalpha() and part < "ɐ" and max(part) < "ɐ" \
-                and unicodedata.is_normalized("NFC", part) and "İ" not in part:
-            word = part.lower().translate(self.letters)     # a word needs only the model
-            ids = _packed([token.id for token in self.tokenizer.model.tokenize(word)])
-        else:
-            ids = _packed(self.tokenizer.encode(part, add_special_tokens=False).ids)
-        self[part] = ids
+        ids = self[part] = self.before.get(part) or self._encode(part)
         return ids
 
-
-def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    def _encode(self, part: str) -> bytes:
+        if part[-1:] in (".", ",") and part[-2:-1].isalpha():
+            return self[part[:-1]] + self[part[-1]]
+        if part.isascii() and part.isalpha():               # a word needs only the model
+            ids = [token.id for token in self.tokenizer.model.tokenize(part.lower())]
+        elif part.isalpha() and max(part) < "ɐ" and "İ" not in part and unicodedata.is_normalized("NFC", part):
+            word = part.lower().translate(self.letters)
+            ids = [token.id for token in self.tokenizer.model.tokenize(word)]
+        else:
+            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @functools.lru_cache(maxsize=1)
