@@ -221,7 +221,9 @@ def _linked(docs: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int)
     pairs = stored(pairs.distinct())
     needed = pairs.select(F.col("class_a").alias("class")).union(pairs.select("class_b")).distinct()
     texts = classes.join(needed, "class", "left_semi").select("row_key")
-    sets = stored(probably_in(docs, texts, "row_key").join(texts, "row_key", "left_semi").select("text")
+    # A class has one row key, so this join repeats no text.  A semi-join would be
+    # moved below the filter before it.
+    sets = stored(probably_in(docs, texts, "row_key").join(texts, "row_key").select("text")
                   .mapInArrow(_fragments, "class long, fragment int, grams array<long>"))
     # A set can be there twice when copies of a text lie in several tasks: hence the maximum.
     overlap = pairs.join(_side(sets, "a", "fragment"), "class_a") \
