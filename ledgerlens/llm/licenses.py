@@ -39,8 +39,9 @@ _SPELLING = (r"(?<=licen)[cs]|(?<=[a-z]{2}i)[sz](?=(e[drs]?|ing|ations?)\b)|(?<=
              r"|(?<=\bhttp)s")
 
 
+# The functions below take texts in lower case, so that these are made once.
+
 def _without_copyright(text: Column) -> Column:
-    text = F.lower(text)
     has_one = F.lit(False)
     for sign in ("copyright", "(c)", "©", "all rights reserved"):
         has_one = has_one | text.contains(sign)
@@ -48,7 +49,7 @@ def _without_copyright(text: Column) -> Column:
 
 
 def canonical(text: Column) -> Column:
-    """A whole text without case, punctuation, copyright lines and differences
+    """A whole text without punctuation, copyright lines and differences
     in spelling."""
     words = F.regexp_replace(_without_copyright(text), r"[^\p{L}\p{N}]+", " ")
     return F.trim(F.regexp_replace(words, _SPELLING, ""))
@@ -87,14 +88,16 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     no licence.
     """
     known = known_licenses(docs.sparkSession) if known is None else known
-    known = known.where(F.length(canonical(F.col("text"))) > 0).groupBy(
+    known = known.withColumn("text", F.lower("text")).where(F.length(canonical(F.col("text"))) > 0).groupBy(
         _letters(F.col("text")).alias("letters"), _digest(F.col("text")).alias("digest"), "is_notice") \
         .agg(F.min("license").alias("license"))
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text")
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.lower("text").alias("text"))
     lines = texts.select("row_key", F.explode(F.split("text", r"\n")).alias("text"), F.lit(True).alias("is_notice"))
+    # Were the digests compared in a filter, it would join the keys, for every line.
     found = texts.withColumn("is_notice", F.lit(False)).unionByName(lines) \
         .where(F.length("text") > 0).withColumn("letters", _letters(F.col("text"))) \
-        .join(F.broadcast(known), ["letters", "is_notice"]).where(_digest(F.col("text")) == F.col("digest")) \
+        .join(F.broadcast(known), ["letters", "is_notice"]) \
+        .withColumn("license", F.when(_digest(F.col("text")) == F.col("digest"), F.col("license"))) \
         .groupBy("row_key").agg(F.min(F.when(~F.col("is_notice"), F.col("license"))).alias("license"),
                                 F.array_sort(F.collect_set(F.when(F.col("is_notice"), F.col("license")))).alias("notices"))
     return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key")).join(found, "row_key", "left").select(
