@@ -15,7 +15,6 @@ Sub-packages:
   panel, recurring payments, profiles, loan alignment, reports)
 * ``models``    -- folds, scaling, classifiers, scoring and evaluation
 * ``plans``     -- end-to-end jobs that read tables and write results
-* ``streaming`` -- (empty by design: every input is a batch export)
 """
 
 __version__ = "0.1.0"
