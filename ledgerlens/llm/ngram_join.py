@@ -11,8 +11,8 @@ n-grams, rare before common:
   compared apart from the others, and the partial overlaps are summed per pair.
 
 Documents with the same set are one class.  In a group of near copies each
-class is first compared with one leader per shared n-gram, which connects
-nearly all of them; pairs are spelled out only between classes that are then
+class is first compared with the leader that shares most n-grams with it, which
+connects nearly all of them; pairs are spelled out only between classes that are then
 still apart.  A group's pairs are therefore never all listed, and no link
 between two components is missed.
 """
@@ -281,6 +281,7 @@ def ngram_components(docs: DataFrame, percent: int = 80) -> DataFrame:
                     .where("low < high").drop("low", "high").distinct())
 
     # One leader per n-gram and band of sizes, as similar sets have similar sizes.
+    # Each class is compared with the one leader that shares most n-grams with it.
     classes = stored(profiles.groupBy("class").agg(F.min("row_key").alias("row_key"), F.first("parities").alias("parities")))
     parities = classes.select("class", "parities")
     banded = shared.withColumn("band", F.floor(F.log(100 / min(percent, 99), F.col("n"))))
@@ -288,9 +289,11 @@ def ngram_components(docs: DataFrame, percent: int = 80) -> DataFrame:
     led = banded.join(leaders, ["gram", "band"]).where("class <> leader.class").select(
         F.col("leader.class").alias("class_a"), F.col("class").alias("class_b"), F.col("leader.n").alias("n_a"),
         F.col("n").alias("n_b"), F.col("leader.place").alias("place_a"), F.col("place").alias("place_b"))
-    led = led.where(_may_link(percent)).select("class_a", "class_b", "n_a", "n_b").distinct() \
+    led = led.where(_may_link(percent)).groupBy("class_a", "class_b", "n_a", "n_b").count() \
         .join(_side(parities, "a"), "class_a").join(_side(parities, "b"), "class_b") \
-        .where(_may_overlap(percent)).drop("parities_a", "parities_b")
+        .where(_may_overlap(percent)).groupBy("class_b", "n_b") \
+        .agg(F.max(F.struct("count", "class_a", "n_a")).alias("closest")) \
+        .select("closest.class_a", "class_b", "closest.n_a", "n_b")
     links = stored(_linked(docs, classes, led, percent))
     others = _between_components(shared, classes, connected_components(links), percent)
     links = links.unionByName(_linked(docs, classes, others, percent))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import functools
 import os
 import struct
-import unicodedata
 
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -44,10 +43,12 @@ class _Parts(dict):
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        self.tokenize = tokenizer.model.tokenize
+        self.packed = [struct.pack("<I", i) for i in range(tokenizer.get_vocab_size())]
         self.before: dict[str, bytes] = {}
         to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {}
-        for code in range(128, 0x250):      # Latin letters as the model spells their bytes
+        for code in range(128, 0x180):      # Latin letters as the model spells their bytes
             self.letters[code] = to_bytes.pre_tokenize_str(chr(code))[0][0]
 
     def __missing__(self, part: str) -> bytes:
@@ -58,16 +59,15 @@ class _Parts(dict):
         return ids
 
     def _encode(self, part: str) -> bytes:
-        if part[-1:] in (".", ",") and part[-2:-1].isalpha():
+        if part.isalpha():                  # a word needs only the model
+            if part.isascii():
+                return b"".join([self.packed[token.id] for token in self.tokenize(part.lower())])
+            if max(part) < "ƀ" and "İ" not in part:
+                word = part.lower().translate(self.letters)
+                return b"".join([self.packed[token.id] for token in self.tokenize(word)])
+        elif part[-1:] in (".", ",") and part[-2:-1].isalpha():
             return self[part[:-1]] + self[part[-1]]
-        if part.isascii() and part.isalpha():               # a word needs only the model
-            ids = [token.id for token in self.tokenizer.model.tokenize(part.lower())]
-        elif part.isalpha() and max(part) < "ɐ" and "İ" not in part and unicodedata.is_normalized("NFC", part):
-            word = part.lower().translate(self.letters)
-            ids = [token.id for token in self.tokenizer.model.tokenize(word)]
-        else:
-            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return b"".join([self.packed[i] for i in self.tokenizer.encode(part, add_special_tokens=False).ids])
 
 
 @functools.lru_cache(maxsize=1)
