@@ -1,98 +1,175 @@
-"""Removal of repeated runs of lines, by winnowing over line hashes.
-
-A run is a stretch of consecutive lines of one document that holds at least
-``min_words`` words.  Where the same run occurs several times, in one document
-or in several, the first occurrence stays and the lines of all later ones go.
-Shorter repetitions, such as a shared heading, stay.
-
-1. Lines are hashed, and stretches of ``min_words / 2`` words ("grams") get
-   the hash of their lines.
-2. Winnowing keeps, of all grams inside a run, the one with the smallest hash
-   as the run's fingerprint.  Equal runs have equal fingerprints, so no
-   repetition of ``min_words`` words can escape.
-3. Fingerprints found at more than one position are anchors.  Each is extended
-   both ways to all runs around it, and these are joined on their content: a
-   run that isn't the first of its kind is deleted.
+"""Removal of repeated passages, by winnowing over words.
+
+A passage is a stretch of ``min_words`` consecutive words of one document; it
+may start and end inside a line.  Where the same passage occurs several times,
+in one document or in several, the first occurrence stays and the words of all
+later ones go.  Shorter repetitions, such as a shared heading, stay.
+
+1. Winnowing marks, in every passage, the place whose next words have the
+   smallest hash.  Equal passages are marked at the same word, so no repetition
+   can escape.  Half a passage from the mark on is its fingerprint.
+2. Marks with a fingerprint found elsewhere are compared with all the words
+   that passages around them can reach.  Where these are equal too, everything
+   around the later mark is a repetition.
+3. Where they differ, a repetition starts or ends nearby: there, and only
+   there, passages are compared word by word.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.storage import free_name, stored
-
-
-def _line_table(docs: DataFrame) -> DataFrame:
-    """One row per line with words: document, position, hash of the trimmed
-    line, its words and the words before it in the document."""
-    lines = docs.select("doc_id", "doc_key", F.posexplode(F.split("text", "\n")).alias("pos", "line")) \
-        .select("doc_id", "doc_key", "pos", F.xxhash64(F.trim("line")).alias("hash"),
-                F.regexp_count("line", F.lit(r"\S+")).cast("long").alias("words")) \
-        .where("words > 0")
-    # Repeated rows of one document are one document here.
-    once = lines.repartition("doc_key").groupBy("doc_key", "pos").agg(
-        F.first("doc_id").alias("doc_id"), F.first("hash").alias("hash"), F.first("words").alias("words"))
-    before = Window.partitionBy("doc_key").orderBy("pos")
-    return once.withColumn("start", F.sum("words").over(before) - F.col("words"))
-
-
-def _runs(lines: DataFrame, min_words: int) -> DataFrame:
-    """The shortest run that starts at each line, with its fingerprint."""
-    by_words = Window.partitionBy("doc_key").orderBy("start")
-    gram_words = (min_words + 1) // 2
-    gram = by_words.rangeBetween(0, gram_words - 1)
-    run = by_words.rangeBetween(0, min_words - 1)
-    inside = by_words.rangeBetween(0, min_words - gram_words)
-    place = F.struct("doc_id", "doc_key", "pos")
-    return lines \
-        .withColumn("gram", F.xxhash64(F.collect_list("hash").over(gram))) \
-        .withColumn("run", F.xxhash64(F.collect_list("hash").over(run), F.lit(min_words))) \
-        .withColumn("run_words", F.sum("words").over(run)) \
-        .withColumn("last", F.max("pos").over(run)) \
-        .withColumn("least", F.min(F.struct("gram", "pos")).over(inside)) \
-        .where(F.col("run_words") >= min_words) \
-        .select("doc_key", "pos", "last", "run", place.alias("place"),
-                F.col("least.gram").alias("fingerprint"),
-                F.struct("doc_id", "doc_key", F.col("least.pos").alias("pos")).alias("at"))
-
-
-def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Runs that occur earlier in the corpus: ``doc_key``, ``pos`` of the first
-    line and ``last`` line.  ``docs`` has ``doc_id``, ``doc_key`` and ``text``."""
-    runs = stored(_runs(_line_table(docs), min_words))
-    anchors = runs.groupBy("fingerprint").agg(F.min("at").alias("a"), F.max("at").alias("b")) \
-        .where("a < b").select("fingerprint")
-    around = stored(runs.join(anchors, "fingerprint", "left_semi"))
-    content = ["run", "fingerprint"]    # two hashes: none of billions of runs is taken for another
-    first = around.groupBy(content).agg(F.min("place").alias("first"), F.max("place").alias("final")) \
+from ledgerlens.llm.storage import free_name, probably_in, stored
+
+#: The lower bits of a mark hold its position, the upper ones its hash.
+_POSITION = (1 << 31) - 1
+
+
+def _word_hashes(text: Column) -> Column:
+    return F.transform(F.regexp_extract_all(text, F.lit(r"(\S+)"), F.lit(1)), lambda word: F.xxhash64(word))
+
+
+def _marks(docs: DataFrame, min_words: int) -> DataFrame:
+    """The marks of each document: ``place``, ``fingerprint``, and the hash
+    ``around`` of the words from ``start`` up to ``end`` that passages with the
+    fingerprint reach."""
+    half = (min_words + 1) // 2
+    places = min_words - half + 1
+    marks = docs.select("doc_id", "doc_key", _word_hashes(F.col("text")).alias("words")) \
+        .where(F.size("words") >= min_words) \
+        .withColumn("least", F.transform("words", lambda word, i: F.xxhash64(
+            word, *(F.get("words", i + k) for k in range(1, min(3, half)))).bitwiseAND(~_POSITION).bitwiseOR(i)))
+    reach = 1
+    while reach < places:       # the least of 2, 4, 8 ... places
+        step = min(reach, places - reach)
+        marks = marks.withColumn("least", F.zip_with(
+            "least", F.slice("least", step + 1, F.size("least")), lambda a, b: F.least(a, b)))
+        reach += step
+
+    def mark(least: Column) -> Column:
+        at = least.bitwiseAND(_POSITION).cast("int")
+        start = F.greatest(at + half - min_words, F.lit(0))
+        end = F.least(at + min_words, F.size("words"))
+        return F.struct(at.alias("at"), start.alias("start"), end.alias("end"),
+                        F.xxhash64(F.slice("words", at + 1, half)).alias("fingerprint"),
+                        F.xxhash64(F.slice("words", start + 1, end - start), at - start).alias("around"))
+
+    found = F.transform(F.array_distinct(F.slice("least", 1, F.size("words") - min_words + 1)), mark)
+    return marks.select("doc_id", "doc_key", F.explode(found).alias("mark")).select(
+        F.struct("doc_id", "doc_key", "mark.at").alias("place"), "mark.start", "mark.end", "mark.fingerprint",
+        "mark.around")
+
+
+def _passages(docs: DataFrame, marks: DataFrame, min_words: int) -> DataFrame:
+    """All passages with the fingerprint of one of ``marks``: two hashes of the
+    words, so that none of billions is taken for another, and ``place``."""
+    starts = marks.groupBy("place.doc_key").agg(F.array_distinct(F.flatten(F.collect_list(
+        F.sequence("start", F.least("place.at", F.col("end") - min_words))))).alias("starts"))
+    texts = probably_in(docs, starts, "doc_key").dropDuplicates(["doc_key"]).join(starts, "doc_key") \
+        .select("doc_id", "doc_key", "starts", _word_hashes(F.col("text")).alias("words"))
+
+    def passage(start: Column) -> Column:
+        words = F.slice("words", start + 1, min_words)
+        return F.struct(start.alias("at"), F.xxhash64(words).alias("hash"), F.hash(words).alias("hash_2"))
+
+    return texts.select("doc_id", "doc_key", F.explode(F.transform("starts", passage)).alias("passage")).select(
+        F.struct("doc_id", "doc_key", "passage.at").alias("place"), "passage.hash", "passage.hash_2")
+
+
+def _later(rows: DataFrame, content: list[str]) -> DataFrame:
+    """The rows whose ``content`` an earlier place has."""
+    first = rows.groupBy(content).agg(F.min("place").alias("first"), F.max("place").alias("final")) \
         .where("first < final").drop("final")
-    return around.join(first, content).where("place > first").select("doc_key", "pos", "last")
+    return rows.join(first, content).where("place > first")
 
 
-def remove_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """``docs`` with later repetitions of runs of lines cut from ``text``.
+def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """Stretches of words that occur earlier in the corpus: ``doc_key`` and the
+    positions ``start`` and ``end`` (exclusive) of words; they don't touch each
+    other.  ``docs`` has ``doc_id``, ``doc_key`` and ``text``."""
+    marks = stored(_marks(docs, min_words))
+    place = F.xxhash64("place")
+    shared = marks.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b")) \
+        .where("a < b").select("fingerprint")
+    marks = stored(marks.join(shared, "fingerprint", "left_semi"))
+    whole = _later(marks, ["fingerprint", "around"]).select("place.doc_key", "start", "end")
+
+    kinds = marks.groupBy("fingerprint", "around").agg(F.min(F.struct("place", "start", "end")).alias("first"))
+    several = marks.groupBy("fingerprint").agg(F.min("around").alias("a"), F.max("around").alias("b")) \
+        .where("a < b").select("fingerprint")
+    edges = stored(kinds.join(several, "fingerprint", "left_semi").select("first.*")
+                   .where(F.col("end") - F.col("start") >= min_words))
+    partly = _later(stored(_passages(docs, edges, min_words)), ["hash", "hash_2"]).select(
+        "place.doc_key", F.col("place.at").alias("start"), (F.col("place.at") + min_words).alias("end"))
+
+    found = whole.where(F.col("end") - F.col("start") >= min_words).unionByName(partly) \
+        .groupBy("doc_key", "start").agg(F.max("end").alias("end"))
+    in_order = Window.partitionBy("doc_key").orderBy("start")
+    so_far = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return found.withColumn("apart", F.coalesce(F.col("start") > so_far, F.lit(True)).cast("int")) \
+        .withColumn("stretch", F.sum("apart").over(in_order)) \
+        .groupBy("doc_key", "stretch").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("stretch")
+
+
+def _without(text: Column, cuts: Column) -> Column:
+    """``text`` without the stretches of words in ``cuts`` (``start``, ``end``,
+    in order), and the number of lines that lost words.
+
+    Lines that lose all their words go, with blank lines between them; what is
+    left of a line stays a line of its own.
+    """
+    # Each word has the white space before it; a line break at either end makes
+    # the first and the last line like all others.
+    words = F.regexp_extract_all(F.concat(F.lit("\n"), text, F.lit("\n")), F.lit(r"(\s*\S+|\s+\z)"), F.lit(1))
+
+    def cut_from(words: Column) -> Column:
+        def kept(start: Column, i: Column) -> Column:
+            """The words from ``start`` up to the ``i``-th cut, or to the end."""
+            end = F.coalesce(F.get(cuts, i)["start"], F.size(words))
+            return F.array_join(F.slice(words, start + 1, end - start), "")
 
-    Adds ``removed_lines``, the number of lines cut, in place of a column of
-    that name.  Documents are in the order of ``doc_id``, a missing id first;
-    rows that repeat both id and text are one document and are cut alike.  A
-    missing text stays missing; a document whose every line is a repetition is
-    left with an empty text.  All other columns pass through.
+        def after(cut: Column, i: Column) -> Column:
+            before = F.regexp_extract(F.get(words, cut["start"]), r"\A\s*", 0)
+            rest = kept(cut["end"], i + 1)
+            return F.when(~before.contains("\n"), rest) \
+                .when(rest.rlike(r"\A\s*\n"), F.concat(F.regexp_replace(before, r"\n[^\n]*\z", ""), rest)) \
+                .otherwise(F.concat(before, F.regexp_replace(rest, r"\A\s+", "")))
+
+        def lines(cut: Column, i: Column) -> Column:
+            """Lines that lose words by this cut and by none before it."""
+            def breaks(start, end):
+                return F.length(F.regexp_replace(F.array_join(F.slice(words, start + 1, end - start), ""), r"[^\n]+", ""))
+
+            last = F.when(i > 0, F.get(cuts, i - 1)["end"]).otherwise(0)
+            new = breaks(last, cut["start"] + 1) > 0
+            return breaks(cut["start"] + 1, cut["end"]) + new.cast("int")
+
+        left = F.concat(kept(F.lit(0), F.lit(0)), F.array_join(F.transform(cuts, after), ""))
+        return F.struct(F.substring(left, F.lit(2), F.length(left) - 2).alias("text"),
+                        F.aggregate(F.transform(cuts, lines), F.lit(0), lambda a, b: a + b).alias("lines"))
+
+    # The one-element array makes the text be split once, not once a cut.
+    return F.transform(F.array(words), cut_from)[0]
+
+
+def remove_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """``docs`` with later repetitions of ``min_words`` words or more cut from
+    ``text``.
+
+    Adds ``removed_lines``, the number of lines cut wholly or in part, in place
+    of a column of that name.  Only words count for a repetition, not the white
+    space between them.  Documents are in the order of ``doc_id``, a missing id
+    first; rows that repeat both id and text are one document and are cut alike.
+    A missing text stays missing; a document that is all repetition is left with
+    an empty text.  All other columns pass through.
     """
     key = F.xxhash64("doc_id", "text")
-    cut_key, cut_lines = free_name(docs, "cut_key"), free_name(docs, "cut_lines")
-    cut = repeated_runs(docs.select("doc_id", "text", key.alias("doc_key")), min_words) \
-        .groupBy("doc_key").agg(F.collect_list(F.struct("pos", "last")).alias("runs")) \
-        .select(F.col("doc_key").alias(cut_key), F.array_distinct(F.flatten(F.transform(
-            "runs", lambda r: F.sequence(r["pos"], r["last"])))).alias(cut_lines))
-
-    def without_cut(lines):
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(cut_lines))
-        return F.array_join(F.transform(kept, lambda i: lines[i]), "\n")
-
-    # The one-element array makes the text be split once, not once a line.
-    shorter = F.transform(F.array(F.split("text", "\n")), without_cut)[0]
-    text = F.when(F.col(cut_lines).isNull(), F.col("text")).otherwise(shorter)
-    removed = F.when(F.col(cut_lines).isNull(), 0).otherwise(F.size(cut_lines))
-    return docs.join(cut, key == F.col(cut_key), "left") \
-        .withColumns({"text": text, "removed_lines": removed}).drop(cut_key, cut_lines)
+    cut_key, cuts, left = (free_name(docs, name) for name in ("cut_key", "cut_words", "cut_text"))
+    found = repeated_passages(docs.select("doc_id", "text", key.alias("doc_key")), min_words) \
+        .groupBy("doc_key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias(cuts)) \
+        .withColumnRenamed("doc_key", cut_key)
+    return docs.join(found, key == F.col(cut_key), "left") \
+        .withColumn(left, F.when(F.col(cuts).isNotNull(), _without(F.col("text"), F.col(cuts)))) \
+        .withColumns({"text": F.when(F.col(cuts).isNull(), F.col("text")).otherwise(F.col(left)["text"]),
+                      "removed_lines": F.coalesce(F.col(left)["lines"], F.lit(0))}).drop(cut_key, cuts, left)
