@@ -5,8 +5,9 @@
    the signs of the components lose least: one bit per component.
 3. Hamming tables: each table reads some of the bits, and classes that agree on
    them share a bucket.  Keys get longer as the classes grow in number, so a
-   bucket holds a handful of unrelated classes at any size.  There are as many
-   tables as it takes to find ``recall`` of the pairs that are just near enough.
+   bucket holds a handful of unrelated classes.  There are as many tables as it
+   takes to find ``recall`` of the pairs that are just near enough; where
+   ``TABLES`` don't suffice, keys get shorter and buckets larger until they do.
 4. Within a bucket the original vectors decide.  A pair counts in the first
    table that it shares.
 
@@ -29,7 +30,7 @@ from ledgerlens.llm.storage import stored
 from ledgerlens.llm.vectors import in_blocks, is_comparable, matrix, sampled
 
 BLOCK_ROWS = 1024
-MOST_TABLES = 256
+TABLES = 256
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -56,6 +57,7 @@ def fit_codes(sample: np.ndarray, n_rows: int, min_cosine: float, recall: float,
     """Codes and tables for ``n_rows`` rows like the unit vectors of ``sample``."""
     random = np.random.default_rng(seed)
     width = sample.shape[1]
+    sample, others = sample[::2], sample[1::2]      # codes fit their own rows better than others
     bits = min(64, width)
     centre = sample.mean(axis=0)
     _, _, axes = np.linalg.svd((sample - centre).T @ (sample - centre))
@@ -64,19 +66,23 @@ def fit_codes(sample: np.ndarray, n_rows: int, min_cosine: float, recall: float,
     for _ in range(steps):      # codes for the rotation, then the best rotation for the codes
         u, _, v = np.linalg.svd(spread.T @ np.sign(spread @ rotation))
         rotation = u @ v
+    rotation = axes[:bits].T @ rotation
     key_bits = min(bits, int(np.ceil(np.log2(max(n_rows, 2)))) + 2)
-    per_order = bits // key_bits        # tables that share no bit
-    tables = np.concatenate([random.permutation(bits)[:per_order * key_bits].reshape(per_order, key_bits)
-                             for _ in range(-(-MOST_TABLES // per_order))])[:MOST_TABLES]
-    codes = Codes(centre, axes[:bits].T @ rotation, tables)
-    # Pairs that are just near enough: sampled rows, moved in a random direction.
-    aside = random.normal(size=sample.shape)
-    aside -= (aside * sample).sum(axis=1, keepdims=True) * sample
-    if width == 1:
-        return Codes(centre, codes.rotation, tables[:1])
-    moved = min_cosine * sample + np.sqrt(1 - min_cosine ** 2) * _unit(aside)
-    found = np.logical_or.accumulate(codes.keys(sample) == codes.keys(moved), axis=1).mean(axis=0)
-    return Codes(centre, codes.rotation, tables[:np.searchsorted(found, recall) + 1])
+    # Pairs that are just near enough: other rows, moved in a random direction.
+    aside = random.normal(size=others.shape)
+    aside -= (aside * others).sum(axis=1, keepdims=True) * others
+    if width == 1 or not len(others):
+        return Codes(centre, rotation, np.arange(key_bits)[None])
+    moved = min_cosine * others + np.sqrt(1 - min_cosine ** 2) * _unit(aside)
+    for length in range(key_bits, 0, -1):
+        per_order = bits // length      # tables that share no bit
+        tables = np.concatenate([random.permutation(bits)[:per_order * length].reshape(per_order, length)
+                                 for _ in range(-(-TABLES // per_order))])[:TABLES]
+        codes = Codes(centre, rotation, tables)
+        found = np.logical_or.accumulate(codes.keys(others) == codes.keys(moved), axis=1).mean(axis=0)
+        if found[-1] >= recall:
+            return Codes(centre, rotation, tables[:np.searchsorted(found, recall) + 1])
+    return Codes(centre, rotation, np.empty((1, 0), np.int64))      # one bucket: all pairs are compared
 
 
 def _assign_keys(codes: Codes, width: int):

@@ -91,6 +91,23 @@ def test_near_duplicates(spark, monkeypatch):
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True)
 
 
+@pytest.mark.parametrize("n_rows", [100_000, 100_000_000])
+def test_tables_reach_the_recall_at_any_size(n_rows):
+    random = np.random.default_rng(4)
+    rows, aside = random.normal(size=(2, 12_000, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    codes = near_dup.fit_codes(rows[:8000], n_rows, 0.95, 0.98)
+    aside -= (aside * rows).sum(axis=1, keepdims=True) * rows
+    near = 0.95 * rows + np.sqrt(1 - 0.95 ** 2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    assert (codes.keys(rows[8000:]) == codes.keys(near[8000:])).any(axis=1).mean() >= 0.97
+
+
+def test_a_recall_out_of_reach_compares_all_pairs():
+    rows = random_rows(200, width=2)
+    codes = near_dup.fit_codes(rows / np.linalg.norm(rows, axis=1, keepdims=True), 200, -0.99, 1.0)
+    assert (codes.keys(rows) == 0).all()
+
+
 def test_near_duplicates_of_nothing(spark):
     vectors = table(spark, ODD)
     assert near_duplicate_vectors(vectors).count() == len(ODD)
