@@ -4,7 +4,8 @@ Of every element the density is the number of its characters per tag, lowered
 by the share of links.  The container whose children's densities have the
 largest sum holds the main text: an article has many dense paragraphs, a menu
 has links, a page as a whole has few children.  Scripts, menus, forms and what
-is named as an advert, a notice or comments are left out before.
+is named as an advert, a notice or comments are left out before, unless its
+text and links show that it holds the page's text.
 """
 
 from __future__ import annotations
@@ -27,6 +28,13 @@ OTHER_PARTS = frozenset("""ad ads advert advertisement adverts alert banner brea
     consent cookie cookies disclaimer footer header login masthead menu modal nav navbar navigation newsletter notice
     notices pager pagination popup promo promoted related share sharing sidebar social sponsor sponsored subscribe
     toolbar widget""".split())
+#: Those that inside a longer name, as in "section-header" or "text-widget", often name main text.
+DOUBTFUL = frozenset("alert banner header menu notice notices widget".split())
+COMMENTS = frozenset(("comment", "comments"))
+#: Words that make a name tell what a page has, as in "has-sidebar" or "comments-open".
+STATES = frozenset("closed disabled enabled has hide is no open show with without".split())
+#: From this share of a page's text on, an element is taken for what holds the page's text.
+MOST_TEXT = 0.8
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINERS = frozenset("#page html body main article section div td blockquote".split())
 BLOCKS = CONTAINERS | LEFT_OUT | frozenset("""address caption center dd details dl dt fieldset figcaption figure h1 h2
@@ -39,22 +47,30 @@ NESTS = frozenset("#page body ul ol dl table select article section div main blo
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "content", "other", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "content", "other", "named", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: _Element | None, other: bool):
-        self.tag, self.parent, self.other = tag, parent, other
+    def __init__(self, tag: str, parent: _Element | None, other: bool, named: frozenset = frozenset()):
+        self.tag, self.parent, self.other, self.named = tag, parent, other, named
         self.content: list[_Element | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
 
-def _names_other_part(attributes: list) -> bool:
+def _is_hidden(attributes: list) -> bool:
+    return any(name == "hidden" or name == "style" and re.search(r"display:\s*none", value or "")
+               for name, value in attributes)
+
+
+def _other_parts_named(attributes: list) -> frozenset:
+    """The other parts that classes, id and role name; a doubtful one has a "?"."""
+    found = set()
     for name, value in attributes:
-        if name == "hidden" or name == "style" and re.search(r"display:\s*none", value or ""):
-            return True
-        if name in ("class", "id", "role") and value and not OTHER_PARTS.isdisjoint(re.split(r"[^a-z]+", value.lower())):
-            return True
-    return False
+        if name in ("class", "id", "role") and value:
+            for whole in value.lower().split():
+                words = {whole, *re.split(r"[^a-z]+", whole)}
+                if words.isdisjoint(STATES):
+                    found |= {w if w == whole or w not in DOUBTFUL else "?" for w in words & OTHER_PARTS}
+    return frozenset(found)
 
 
 class _Page(HTMLParser):
@@ -82,7 +98,7 @@ class _Page(HTMLParser):
         if tag in ENDS_WITH_NEXT:
             self._end(ENDS_WITH_NEXT[tag], NESTS)
         parent = self.open[-1]
-        element = _Element(tag, parent, tag in LEFT_OUT or _names_other_part(attrs))
+        element = _Element(tag, parent, tag in LEFT_OUT or _is_hidden(attrs), _other_parts_named(attrs))
         parent.content.append(element)
         self.elements.append(element)
         if tag not in VOID:
@@ -102,7 +118,30 @@ class _Page(HTMLParser):
         """Marked sections hold no text."""
 
 
+def _judge_names(elements: list[_Element]) -> None:
+    """Leave out elements named as other parts, but not what holds the page's text."""
+    if not any(x.named for x in elements):
+        return
+    sizes = {id(x): [0, 0, 0] for x in elements}       # characters, those in links, links
+    for element in reversed(elements):
+        size = sizes[id(element)]
+        size[0] += sum(len(x.strip()) for x in element.content if isinstance(x, str))
+        if element.tag == "a":
+            size[1:] = size[0], 1
+        if element.parent and not element.other:
+            above = sizes[id(element.parent)]
+            above[:] = (a + b for a, b in zip(above, size, strict=True))
+    page = sizes[id(elements[0])][0]
+    for element in elements:
+        if element.named:
+            chars, link_chars, links = sizes[id(element)]
+            is_list = links > 1 and link_chars * 2 >= chars
+            holds_text = chars >= MOST_TEXT * page and element.named.isdisjoint(COMMENTS)
+            element.other |= is_list or element.named != {"?"} and not holds_text
+
+
 def _leave_out_other_parts(elements: list[_Element]) -> None:
+    _judge_names(elements)
     holders = set()
     for element in elements:
         if element.tag in ("article", "main"):      # what holds an article isn't a menu, whatever its name

@@ -22,6 +22,19 @@ def test_density_finds_the_text_without_an_article_element():
     assert main_text(page) == "\n\n".join((SENTENCE * n).strip() for n in (3, 1, 2))
 
 
+def test_names_that_only_contain_another_part_keep_their_text():
+    text = SENTENCE.strip()
+    widget = '<div class="elementor-widget elementor-widget-text-editor"><p>{}</p></div>'
+    links = "".join(f'<a href="/{i}">Another page</a> ' for i in range(9))
+    parts = f"""<h2 class="section-header"><a href="#a">Part</a></h2>{widget.format(text)}{widget.format(text)}
+      <div class="elementor-widget">{links}</div><div class="cookie-notice">{text}</div><div class="comment-list">{text * 9}</div>"""
+    want = f"Part\n\n{text}\n\n{text}"
+    assert main_text(f"<body><article>{parts}</article></body>") == want
+    assert main_text(f'<body><article class="post comments-open">{parts}</article></body>') == want
+    for name in ("has-sidebar", "page widget", "sidebar-left"):
+        assert main_text(f'<body><div class="{name}"><p>{text * 3}</p><p>{text}</p></div></body>') == f"{text * 3}\n\n{text}"
+
+
 def test_odd_pages(spark):
     pages = {None: "", "": "", "plain &lt;text&gt;": "plain <text>", "<p></p>": "", "<div>" * 3000 + "deep": "deep",
              "<article><p>" + SENTENCE * 20_000: (SENTENCE * 20_000).strip(), "<nav>menu only</nav>": "",
