@@ -8,6 +8,7 @@ single lines with notices such as "Licensed under the MIT License".
 
 from __future__ import annotations
 
+import re
 from itertools import product
 from pathlib import Path
 
@@ -30,6 +31,12 @@ NAMES = {
 NOTICES = ("Licensed under", "Released under", "Distributed under", "Available under",
            "This work is licensed under", "This software is licensed under", "This project is licensed under")
 
+#: The Free Software Foundation's address in its licences, and what other copies have there.
+_ADDRESS = r"51 Franklin St(reet)?, Fifth Floor,\s+Boston,\s+MA\s+02110-1301,?\s+USA"
+_ADDRESSES = ("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+              "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+              "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA")
+
 _COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(copyright|\(c\)|©)[\s,:]*(\(c\)|©|[0-9]|by\b|<|\[).*$|\ball rights reserved\b"
 #: What differs between equivalent spellings: licence and license, -ise and -ize,
 #: -our and -or, -lled and -led, non-commercial and noncommercial, copyright owner
@@ -65,14 +72,23 @@ def _letters(text: Column) -> Column:
     return F.xxhash64(F.regexp_replace(_without_copyright(text), "[^bgkmpvy0-9]+", ""))
 
 
+def _copies(text: str) -> set[str]:
+    """A licence as it is passed on: with and without its title, with and without
+    the advice on its use after the terms, and with older addresses."""
+    text = text.strip()
+    terms = re.match(r"(?s).*\bEND OF TERMS AND CONDITIONS\b", text)
+    ends = {text, terms[0]} if terms else {text}
+    whole = ends | {re.sub(_ADDRESS, address, x) for x in ends for address in _ADDRESSES}
+    return whole | {re.split(r"\n\s*\n", x, maxsplit=1)[1] for x in whole}
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``license`` (SPDX identifier), ``is_notice`` and ``text`` of the licences
-    and notices that come with the library.  A licence is known with and without
-    its title."""
+    and notices that come with the library.  A licence has a row for each form in
+    which it is passed on."""
     rows = []
     for path in sorted(Path(__file__).with_name("license_texts").glob("*.txt")):
-        text = path.read_text(encoding="utf-8")
-        rows += [(path.stem, False, text), (path.stem, False, text.split("\n", 1)[1])]
+        rows += [(path.stem, False, text) for text in sorted(_copies(path.read_text(encoding="utf-8")))]
     rows += [(license, True, f"{notice} {name}.")
              for license, names in NAMES.items() for notice, name in product(NOTICES, names)]
     return spark.createDataFrame(rows, "license string, is_notice boolean, text string")

@@ -1,3 +1,6 @@
+from pathlib import Path
+
+from ledgerlens.llm import licenses
 from ledgerlens.llm.licenses import known_licenses, scan_licenses
 
 
@@ -17,6 +20,19 @@ def test_known_texts_in_other_forms(spark):
     assert scanned(spark, texts.values()) == [(name, []) for name in texts]
 
 
+def test_long_licences_are_known_as_entire_texts(spark):
+    folder = Path(licenses.__file__).with_name("license_texts")
+    names = ["Apache-2.0", "GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0",
+             "CC0-1.0", "Artistic-1.0-Perl", "GFDL-1.2", "GFDL-1.3"]
+    texts = {name: (folder / f"{name}.txt").read_text(encoding="utf-8") for name in names}
+    assert scanned(spark, texts.values()) == [(name, []) for name in names]
+    apache, gpl = texts["Apache-2.0"], texts["GPL-2.0"]
+    assert scanned(spark, [apache.split("APPENDIX")[0], apache.replace("[yyyy] [name of copyright owner]", "2020 Some Body"),
+                           gpl.replace("51 Franklin Street, Fifth Floor", "59 Temple Place, Suite 330")
+                           .replace("02110-1301", "02111-1307"), gpl.replace("warranty", "promise")]) == [
+        ("Apache-2.0", []), ("Apache-2.0", []), ("GPL-2.0", []), (None, [])]
+
+
 def test_notices_and_odd_rows(spark):
     texts = ["Some text.\nReleased under the MIT Licence\n// licensed under CC BY-NC 4.0.", None, "", "...", "\n\n",
              "Licensed under the MIT License.", "word " * 50_000, "We licensed under pressure."]
