@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.credentials import KINDS, MENTION, find_secrets, spans_as_text
 from ledgerlens.llm.html_text import extract_main_text
+from ledgerlens.llm.lexical import rank_documents
 from ledgerlens.llm.licenses import scan_licenses
 from ledgerlens.llm.lines import remove_repeated_runs
 from ledgerlens.llm.mixing import mix_sources
@@ -89,3 +91,20 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that documents are, or that their lines name."""
     return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for the words of each benchmark item."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: how many of each kind, their places, a digest of
+    the places that the patterns alone find, and how many look live."""
+    found = find_secrets(read_table(spark, data_dir, "documents"))
+
+    by_kind = [F.expr(f"CAST(size(filter(secrets, s -> s.kind = {i})) AS long)").alias(f"n_{kind}")
+               for i, kind in enumerate(KINDS) if i != MENTION]
+    return found.select(
+        "doc_id", *by_kind, F.sha2(spans_as_text(f"filter(secrets, s -> s.kind <> {MENTION})"), 256).alias("base_sha256"),
+        spans_as_text("secrets").alias("spans"), F.size("live").cast("long").alias("n_live"))
