@@ -17,16 +17,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.stage import stage_table
 from .splits import SCORE_COLUMNS, Splits
 
 MODEL_FIELDS = "repeat int, fold int, model binary"
 
 
 def save_models(spark: SparkSession, models: dict, path: str) -> dict:
-    """Write fitted models as a table (overwrite) and return them as read back."""
+    """Write fitted models as a new version of a table and return them as read back."""
     rows = [(repeat, fold, pickle.dumps(model)) for (repeat, fold), model in models.items()]
-    spark.createDataFrame(rows, MODEL_FIELDS).write.mode("overwrite").parquet(path)
-    return _loaded(spark.read.schema(MODEL_FIELDS).parquet(path))
+    return _loaded(stage_table(spark.createDataFrame(rows, MODEL_FIELDS), path))
 
 
 def _loaded(fitted: DataFrame) -> dict:

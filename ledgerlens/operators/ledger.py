@@ -83,17 +83,20 @@ def loan_payments(ledger: DataFrame) -> DataFrame:
             .select("trans_id", "account_id", "date", "amount", "amount2", "balance"))
 
 
-def end_of_day(ledger: DataFrame) -> DataFrame:
+def end_of_day(ledger: DataFrame, order: str = "trans_id") -> DataFrame:
     """Closing balance per account and posting day.
 
-    The closing posting of a day is the one with the greatest ``trans_id``.
+    The closing posting of a day is the one with the greatest ``trans_id``, or with
+    the greatest value of another column ``order``, which the result then keeps; with
+    ``seq`` (see ``read_table``) it is the day's last posting in the file.
     Aggregating to one row per account-day bounds every later window by the
     number of days, however many postings a busy account has.
     """
+    last = [F.max("trans_id").alias("last_trans_id")]
+    if order != "trans_id":
+        last = [F.max_by("trans_id", order).alias("last_trans_id"), F.max(order).alias(order)]
     return (ledger.groupBy("account_id", F.col("date").alias("day"))
-            .agg(F.max_by("balance", "trans_id").alias("closing_balance"),
-                 F.max("trans_id").alias("last_trans_id"),
-                 F.count(F.lit(1)).alias("postings")))
+            .agg(F.max_by("balance", order).alias("closing_balance"), *last, F.count(F.lit(1)).alias("postings")))
 
 
 def with_run_end(daily: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """End-to-end jobs: read the bank tables, compute, write result tables into
 the shared folder (``spark.checkpoint.dir``/tables) and return what was
-written.  Writes overwrite, so a rerun after a stop leaves no duplicates."""
+written.  Each run publishes a version of its own, so a rerun after a stop leaves no
+duplicates, and earlier results stay readable."""
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,8 +28,9 @@ from ..operators import features as FE
 from ..operators import ledger as L
 from ..operators.arrears import loan_arrears
 from ..operators.monthly import monthly_stats
+from ..operators.revisions import panel_changes
 from ..session import checkpointed, table_path
-from ..sources.bank import describe_columns, read_bank_tables, read_table
+from ..sources.bank import describe_columns, line_numbers, read_bank_tables, read_table
 from ..sources.stage import export_csv, stage_table
 from .features import feature_table_of, loan_panel_of, panel_of
 from .ledger import instalments_of
@@ -44,6 +47,18 @@ def monthly_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
                        cluster_by=("account_id",), sort_by=("account_id", "month_end"))
 
 
+def panel_revisions_job(spark: SparkSession, data_dir: str, until: date = date(1997, 12, 15)) -> DataFrame:
+    """Publish the monthly panel of the postings up to ``until``, then that of all
+    postings, and list what the second version adds or changes."""
+    trans = read_table(spark, data_dir, "trans")
+    path = table_path(spark, "revised_panel", data_dir)
+    before, after = [
+        stage_table(monthly_stats(L.normalize_ledger(postings)), path, cluster_by=("account_id",),
+                    sort_by=("account_id", "month_end"))
+        for postings in (trans.where(parse_yymmdd("date") <= F.lit(until)), trans)]
+    return panel_changes(before, after)
+
+
 def stage_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly panel written as a table and read back unchanged."""
     return stage_table(panel_of(spark, data_dir), table_path(spark, "staged_panel", data_dir))
@@ -147,20 +162,20 @@ def feature_importance_job(spark: SparkSession, data_dir: str, top: int = 45) ->
     return _ranked(spark.createDataFrame(rows, "model string, feature string, importance double"), top)
 
 
-def _write_scores_report(spark: SparkSession, data_dir: str, features: DataFrame) -> DataFrame:
+def _write_scores_report(spark: SparkSession, data_dir: str, features: DataFrame, table: str) -> DataFrame:
     complete = F.lit(True)
     for name in FE.feature_names():
         complete = complete & F.col(name).isNotNull()
     per_loan = features.groupBy("loan_id").agg(F.bool_and(complete).alias("complete"))
     report = per_loan.agg(F.count("*").alias("loans"), F.count_if("complete").alias("scored"),
                           F.count_if(~F.col("complete")).alias("left_out"))
-    return stage_table(report, table_path(spark, "loan_scores_report", data_dir))
+    return stage_table(report, table_path(spark, table, data_dir))
 
 
 def loan_scores_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans in the feature table, loans scored, and loans left out because a
     feature is missing; written beside the scores."""
-    return _write_scores_report(spark, data_dir, feature_table_of(spark, data_dir))
+    return _write_scores_report(spark, data_dir, feature_table_of(spark, data_dir), "loan_scores_report")
 
 
 def loan_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +183,7 @@ def loan_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     complete features; writes the scores and a report of loans left out."""
     features = checkpointed(feature_table_of(spark, data_dir))
     scores = CV.out_of_fold(CV.model_input(features), "random_forest", k=4, seed=SEED)
-    _write_scores_report(spark, data_dir, features)
+    _write_scores_report(spark, data_dir, features, "loan_scores_left_out")
     return stage_table(scores, table_path(spark, "loan_scores", data_dir), cluster_by=("loan_id",))
 
 
@@ -228,3 +243,13 @@ def load_bank_files(spark: SparkSession, files_dir: str) -> DataFrame:
     tables = read_bank_tables(spark, files_dir, fmt="asc")
     loaded = {name: stage_table(df, table_path(spark, f"bank_{name}", files_dir)) for name, df in tables.items()}
     return reduce(DataFrame.unionByName, [describe_columns(name, df) for name, df in loaded.items()])
+
+
+def file_order_balances(spark: SparkSession, files_dir: str) -> DataFrame:
+    """Load the posting export with the place of each line, and take each account's
+    closing balance from the day's last line, whatever the postings' ids."""
+    postings = read_table(spark, files_dir, "trans", fmt="asc", seq=True).select(
+        "trans_id", "account_id", parse_yymmdd("date").alias("date"), "balance", "seq")
+    loaded = stage_table(postings, table_path(spark, "postings_in_file_order", files_dir))
+    return line_numbers(L.end_of_day(loaded, order="seq"), loaded).select(
+        "account_id", "day", "line", F.col("last_trans_id").alias("trans_id"), "closing_balance")

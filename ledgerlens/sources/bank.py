@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .schemas import BANK_SCHEMAS, BANK_TABLES
@@ -35,8 +35,16 @@ def _check_parquet_schema(spark: SparkSession, path: str, name: str) -> None:
                 f"declared {field.dataType.simpleString()}")
 
 
+def _with_seq(rows: DataFrame) -> DataFrame:
+    """Add ``seq``.  A task reads the rows of a split in order, so a number that
+    grows within the task orders them."""
+    return rows.select("*", F.struct(
+        F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("row")).alias("seq"))
+
+
 def read_table(spark: SparkSession, directory: str, name: str, fmt: str = "parquet",
-               check: bool = True) -> DataFrame:
+               check: bool = True, seq: bool = False) -> DataFrame:
     """Read one bank table with its declared schema.
 
     ``fmt='parquet'`` reads ``<directory>/<name>.parquet`` and, with ``check``,
@@ -45,18 +53,24 @@ def read_table(spark: SparkSession, directory: str, name: str, fmt: str = "parqu
     ``<directory>/<name>.asc`` (``order.asc`` for standing orders) and fails on the first malformed row; an empty
     field, quoted or not, is read as NULL (surrounding spaces are kept, so a
     purpose of one space stays one space).
+
+    With ``seq``, a column of that name orders the rows as the files hold them: by
+    file name, start of the split in the file, and row.  Its values belong to one
+    reading, so store the rows before comparing or counting them twice.
     """
     schema = BANK_SCHEMAS[name]
     if fmt == "parquet":
         path = os.path.join(directory, f"{name}.parquet")
         if check:
             _check_parquet_schema(spark, path, name)
-        return spark.read.schema(schema).parquet(path)
+        rows = spark.read.schema(schema).parquet(path)
+        return _with_seq(rows) if seq else rows
     if fmt == "asc":
         path = os.path.join(directory, f"{TEXT_FILES.get(name, name)}.asc")
-        return spark.read.csv(path, sep=";", header=True, schema=schema, mode="FAILFAST",
+        rows = spark.read.csv(path, sep=";", header=True, schema=schema, mode="FAILFAST",
                               quote='"', escape='"', ignoreLeadingWhiteSpace=False,
                               ignoreTrailingWhiteSpace=False)
+        return _with_seq(rows) if seq else rows
     raise ValueError(f"unknown format {fmt!r}")
 
 
@@ -66,6 +80,23 @@ def read_bank_tables(spark: SparkSession, directory: str, names=BANK_TABLES,
     return {name: read_table(spark, directory, name, fmt) for name in names}
 
 
+def line_numbers(rows: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Add ``line`` to ``rows``: the place of their ``seq`` among all rows of
+    ``loaded``, from 1.  ``loaded`` is the stored table that ``rows`` come from."""
+    splits = loaded.groupBy("seq.file", "seq.start").agg(F.count("*").alias("n"), F.min("seq.row").alias("first"))
+
+    def rows_before(column: str, window) -> F.Column:
+        return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    # One row per file; whoever reads the table has listed them all.
+    files = splits.groupBy("file").agg(F.sum("n").alias("n")) \
+        .select("file", rows_before("n", Window.orderBy("file")).alias("earlier"))
+    places = splits.withColumn("offset", rows_before("n", Window.partitionBy("file").orderBy("start")) - F.col("first")) \
+        .join(files, "file").select("file", "start", (F.col("offset") + F.col("earlier") + 1).alias("offset"))
+    return rows.join(places, (F.col("seq.file") == F.col("file")) & (F.col("seq.start") == F.col("start"))) \
+        .select(*rows.columns, (F.col("seq.row") + F.col("offset")).alias("line"))
+
+
 def describe_columns(name: str, df: DataFrame) -> DataFrame:
     """Per column of a table: its text ``file``, ``type``, ``rows``, ``filled``
     rows and ``distinct_values``.  Equal values are counted together first, so

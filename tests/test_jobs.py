@@ -100,10 +100,10 @@ def test_reports_built_on_the_panel(spark, scale):
         accounts = loan[loan.status.isin(list(statuses))].account_id.unique()
         for stat in ("mean", "std"):
             values = balance.loc[balance.index.isin(accounts), stat].dropna().astype(float)
-            _, edges = np.histogram(values, bins=100)
+            counts, edges = np.histogram(values, bins=100)
             bins = got.sort_index().loc[(population, stat)]
             np.testing.assert_allclose(bins.lower, edges[:-1], rtol=1e-9, atol=1e-6)
-            assert len(bins) == 100 and bins.accounts.sum() == len(values)
+            assert bins.accounts.tolist() == counts.tolist()
 
 
 @pytest.mark.parametrize("scale", SCALES)

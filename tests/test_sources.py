@@ -8,6 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.ledger import end_of_day
+from ledgerlens.plans import jobs
 from ledgerlens.sources.bank import TEXT_FILES, SchemaMismatch, read_bank_tables, read_table
 from ledgerlens.sources.schemas import BANK_TABLES
 from ledgerlens.sources.stage import export_csv, stage_table
@@ -57,3 +59,29 @@ def test_declared_types_are_enforced(spark):
         os.path.join(bad, "loan.parquet"))
     with pytest.raises(SchemaMismatch):
         read_table(spark, bad, "loan")
+
+
+@pytest.mark.parametrize("split_bytes", ["2000", "128m"])
+def test_last_line_of_the_day_in_file_order(spark, split_bytes):
+    folder = tempfile.mkdtemp(prefix="asc-", dir="/tmp")
+    os.mkdir(os.path.join(folder, "trans.asc"))
+    trans = read_table(spark, data_dir("sf0.001"), "trans").toPandas().sort_values(["date", "trans_id"], ascending=[True, False])
+    trans = trans.head(900)
+    for part, rows in enumerate((trans[:500], trans[500:501], trans[501:501], trans[501:])):
+        rows.to_csv(os.path.join(folder, "trans.asc", f"part-{part}.csv"), sep=";", index=False)
+    trans["line"] = range(1, 901)
+    last = trans.groupby(["account_id", "date"]).tail(1)
+    want = {(r.account_id, r.date): (r.line, r.trans_id, r.balance) for r in last.itertuples()}
+
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        by_file = jobs.file_order_balances(spark, folder)
+        got = {(r.account_id, int(r.day.strftime("%y%m%d"))): (r.line, r.trans_id, r.closing_balance) for r in by_file.collect()}
+        splits = read_table(spark, folder, "trans", fmt="asc", seq=True).select("seq.file", "seq.start").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == want
+    assert splits > 10 if split_bytes == "2000" else splits == 3
+    stored = read_table(spark, data_dir("sf0.001"), "trans", seq=True)
+    assert end_of_day(stored, order="seq").count() == stored.select("account_id", "date").distinct().count()
