@@ -12,19 +12,21 @@ n-grams, rare before common:
 
 Documents with the same set are one class.  In a group of near copies each
 class is first compared with the leader that shares most n-grams with it, which
-connects nearly all of them; pairs are spelled out only between classes that are then
-still apart.  A group's pairs are therefore never all listed, and no link
+connects nearly all of them.  Then only classes that are still apart are compared, the
+most promising pair of two components first.  A group's pairs are therefore never all listed, and no link
 between two components is missed.
 """
 
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ from ledgerlens.llm.storage import in_parts, probably_in, stored
 
 GRAM_WORDS = 5
 FRAGMENT_BITS = 2                  # the order is cut into 4 fragments
-COMMON_GRAMS = 200_000             # at most so many n-grams are ranked by frequency
+COUNTERS = 1 << 22                 # n-grams are counted by their hash in so many counters
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -125,24 +127,49 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document its class, number of n-grams and their parities.  The first row of each
-    batch also lists the n-grams that several classes of the batch share, once
-    for each of them."""
+    """Per document its class, number of n-grams and their parities.  A last row
+    has only ``counters``: how many documents of the task have an n-gram of each, up to 255."""
+    counters = np.zeros(COUNTERS, np.int64)
+
+    def rows(batch: pa.RecordBatch, sets: list[np.ndarray], counters: list[bytes | None]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [batch["doc_id"], batch["row_key"], pa.array([len(s) for s in sets], pa.int64()),
+             pa.array([_class_of(s) for s in sets], pa.int64()),
+             pa.array([_parities(s) for s in sets], pa.list_(pa.int64())), pa.array(counters, pa.binary())],
+            ["doc_id", "row_key", "n_shingles", "class", "parities", "counters"])
+
     for batch in in_parts(batches, 3000):
         sets = [gram_set(t) for t in batch["text"].to_pylist()]
-        classes = [_class_of(s) for s in sets]
-        grams = np.sort(np.concatenate([np.empty(0, np.uint64), *dict(zip(classes, sets, strict=True)).values()]))
-        same = grams[1:] == grams[:-1]
-        shared = grams[np.append(same, False) | np.append(False, same)] if len(grams) else grams
-        common = [shared if i == 0 else shared[:0] for i in range(len(sets))]
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["row_key"], pa.array([len(s) for s in sets], pa.int64()),
-             pa.array(classes, pa.int64()), pa.array([_parities(s) for s in sets], pa.list_(pa.int64())),
-             _lists(common)],
-            ["doc_id", "row_key", "n_shingles", "class", "parities", "common"])
+        if sets:
+            counters += np.bincount(_counter(np.concatenate(sets)), minlength=COUNTERS)
+        yield rows(batch, sets, [None] * len(sets))
+    nothing = pa.RecordBatch.from_pydict({"doc_id": pa.nulls(1, pa.int64()), "row_key": pa.nulls(1, pa.int64())})
+    yield rows(nothing, [np.empty(0, np.uint64)], [np.minimum(counters, 255).astype(np.uint8).tobytes()])
+
 
+def _counter(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(40)).astype(np.int64) & (COUNTERS - 1)
 
-def _first_grams(percent: int, common: np.ndarray, ranks: np.ndarray):
+
+def _frequencies(counters: DataFrame) -> np.ndarray:
+    """For each counter, how common its n-grams are in the whole corpus, in steps of
+    a twelfth of a doubling.  The tasks' counters are added up in two rounds, each
+    task reading one after the other."""
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for counters in batch.column(0):
+                counters = np.frombuffer(counters.as_buffer(), np.uint8 if len(counters.as_buffer()) == COUNTERS else np.int64)
+                total += counters
+        yield pa.RecordBatch.from_pydict({"counters": pa.array([total.tobytes()], pa.binary())})
+
+    tasks = max(1, math.isqrt(counters.count()))
+    total = counters.repartition(tasks).mapInArrow(add_up, "counters binary") \
+        .repartition(1).mapInArrow(add_up, "counters binary").first()[0]
+    return np.minimum(12 * np.log2(np.frombuffer(total, np.int64) + 1), 255).astype(np.uint8)
+
+
+def _first_grams(percent: int, frequencies: Broadcast):
     """Per class the n-grams that a similar set may share first, with their
     places in the global order."""
 
@@ -155,10 +182,7 @@ def _first_grams(percent: int, common: np.ndarray, ranks: np.ndarray):
                 if not len(grams) or (own := _class_of(grams)) in seen:
                     continue
                 seen.add(own)
-                if len(common):
-                    at = np.minimum(np.searchsorted(common, grams), len(common) - 1)
-                    rank = np.where(common[at] == grams, ranks[at], 0)
-                    grams = grams[np.argsort(rank, kind="stable")]
+                grams = grams[np.argsort(frequencies.value[_counter(grams)], kind="stable")]
                 n = len(grams)
                 keys.append(grams[:n - -(-percent * n // 100) + 1])
                 classes.append(own)
@@ -202,13 +226,18 @@ def _may_link(percent: int):
     return (100 + percent) * rest >= percent * (F.col("n_a") + F.col("n_b"))
 
 
-def _may_overlap(percent: int):
-    """Whether two sets can be similar enough by their parities: each bit in
-    which these differ stands for an n-gram that only one set has."""
+def _apart_by_parities():
+    """The number of bits in which the parities of two sets differ.  Each stands for
+    an n-gram that only one set has."""
     apart = F.lit(0)
     for i in range(8):
         apart = apart + F.bit_count(F.col("parities_a")[i].bitwiseXOR(F.col("parities_b")[i]))
-    return (100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    return apart
+
+
+def _may_overlap(percent: int):
+    """Whether two sets can be similar enough by their parities."""
+    return (100 + percent) * _apart_by_parities() <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
 
 
 def _side(df: DataFrame, end: str, *keys: str) -> DataFrame:
@@ -235,22 +264,43 @@ def _linked(docs: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int)
         .select("class_a", "class_b")
 
 
-def _between_components(shared: DataFrame, classes: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes that share an n-gram, may be similar enough and aren't
-    connected yet.  Most classes with an n-gram are in one component; pairs
-    within it are not looked at."""
+def _apart(shared: DataFrame, components: DataFrame) -> DataFrame:
+    """The rows of ``shared`` with their ``component`` and the ``largest`` component
+    of those with the same n-gram, for n-grams that several components have."""
     members = shared.join(components, shared["class"] == components["node"], "left") \
-        .select("gram", "class", "n", "place", F.coalesce("component", "class").alias("component"))
+        .select("gram", "class", "n", "place", F.coalesce(components["component"], "class").alias("component"))
     sizes = members.groupBy("gram", "component").count()
     largest = sizes.groupBy("gram").agg(F.max(F.struct("count", "component"))["component"].alias("largest"),
                                         F.min("component").alias("x"), F.max("component").alias("y")) \
         .where("x < y").select("gram", "largest")
-    members = stored(members.join(largest, "gram").join(classes.select("class", "parities"), "class"))
+    # An n-gram that one component has can't bring another pair.
+    return members.join(largest, "gram")
+
+
+def _to_largest(apart: DataFrame, percent: int) -> DataFrame:
+    """For each class outside the largest component of its n-grams, the one pair with
+    a member of such a component that shares most n-grams."""
+    any_member = F.min(F.struct(F.xxhash64("class").alias("draw"), "class", "n", "place")).alias("a")
+    chosen = apart.where("component = largest").groupBy("gram").agg(any_member)
+    pairs = apart.where("component <> largest").join(chosen, "gram").select(
+        F.col("a.class").alias("class_a"), F.col("class").alias("class_b"), F.col("a.n").alias("n_a"),
+        F.col("n").alias("n_b"), F.col("a.place").alias("place_a"), F.col("place").alias("place_b"))
+    return pairs.where(_may_link(percent)).groupBy("class_b", "n_b", "class_a", "n_a").count() \
+        .groupBy("class_b", "n_b").agg(F.max(F.struct("count", "class_a", "n_a")).alias("closest")) \
+        .select("closest.class_a", "class_b", "closest.n_a", "n_b")
+
+
+def _between_components(apart: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """All pairs of classes that share an n-gram, may be similar enough and aren't
+    connected yet.  Most classes with an n-gram are in one component; pairs
+    within it are not looked at."""
+    members = stored(apart.join(classes.select("class", "parities"), "class"))
     outside = members.where("component <> largest").drop("largest")
     new = (F.col("component_b") == F.col("largest_b")) | (F.col("component_a") < F.col("component_b"))
     return _side(outside, "a", "gram").join(_side(members, "b", "gram"), "gram").where(
         (F.col("component_a") != F.col("component_b")) & new & _may_link(percent) & _may_overlap(percent)) \
-        .select("class_a", "class_b", "n_a", "n_b")
+        .select("class_a", "class_b", "n_a", "n_b", F.least("component_a", "component_b").alias("low"),
+                F.greatest("component_a", "component_b").alias("high"), _apart_by_parities().alias("apart"))
 
 
 def ngram_components(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -266,16 +316,13 @@ def ngram_components(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     profiles = stored(docs.mapInArrow(
-        _profiles, "doc_id long, row_key long, n_shingles long, class long, parities array<long>, common array<long>"))
-    ranked = profiles.select(F.explode("common").alias("gram")).groupBy("gram").count() \
-        .orderBy(F.desc("count"), "gram").limit(COMMON_GRAMS).select("gram").toArrow()
-    common = ranked["gram"].to_numpy().view(np.uint64)
-    by_gram = np.argsort(common)
-    ranks = np.arange(len(common), 0, -1, dtype=np.int32)     # the most common comes last
-    profiles = profiles.drop("common")
+        _profiles, "doc_id long, row_key long, n_shingles long, class long, parities array<long>, counters binary"))
+    frequencies = _frequencies(profiles.where("counters is not null").select("counters"))
+    profiles = profiles.where("counters is null").drop("counters")
 
     firsts = docs.select("text").mapInArrow(
-        _first_grams(percent, common[by_gram], ranks[by_gram]), "gram long, class long, n int, place int")
+        _first_grams(percent, docs.sparkSession.sparkContext.broadcast(frequencies)),
+        "gram long, class long, n int, place int")
     same = Window.partitionBy("gram")
     shared = stored(firsts.withColumns({"low": F.min("class").over(same), "high": F.max("class").over(same)})
                     .where("low < high").drop("low", "high").distinct())
@@ -295,10 +342,21 @@ def ngram_components(docs: DataFrame, percent: int = 80) -> DataFrame:
         .agg(F.max(F.struct("count", "class_a", "n_a")).alias("closest")) \
         .select("closest.class_a", "class_b", "closest.n_a", "n_b")
     links = stored(_linked(docs, classes, led, percent))
-    others = _between_components(shared, classes, connected_components(links), percent)
-    links = links.unionByName(_linked(docs, classes, others, percent))
+    # What leaders left apart: each class with the largest component near it, then one
+    # pair of each two components, the closest by their parities, then all that remain.
+    def closest(apart: DataFrame) -> DataFrame:
+        return _between_components(apart, classes, percent).groupBy("low", "high").agg(
+            F.min(F.struct("apart", "class_a", "class_b", "n_a", "n_b")).alias("pair")) \
+            .select("pair.class_a", "pair.class_b", "pair.n_a", "pair.n_b")
+
+    def every(apart: DataFrame) -> DataFrame:
+        return _between_components(apart, classes, percent).select("class_a", "class_b", "n_a", "n_b")
 
     components = connected_components(links)
+    for pairs_of in (lambda apart: _to_largest(apart, percent), closest, every):
+        shared = stored(_apart(shared, components))
+        links = links.unionByName(stored(_linked(docs, classes, pairs_of(shared), percent)))
+        components = connected_components(links)
     placed = profiles.join(components, profiles["class"] == components["node"], "left").select(
         "doc_id", "row_key", "n_shingles", F.coalesce("component", "class").alias("component"))
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
