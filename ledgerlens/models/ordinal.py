@@ -20,7 +20,7 @@ def row_position(df: DataFrame, order_col: str, tiebreak_col: str, group_cols=()
     ``(order_col, tiebreak_col)`` (the pair must be unique within a group)."""
     g = list(group_cols)
     cuts = df.approxQuantile(order_col, [i / ranges for i in range(1, ranges)], 0.001)
-    cuts = sorted({float(c) for c in cuts if c is not None})
+    cuts = sorted({float(c) for c in cuts if c is not None}) or [0.0]
     splits = [float("-inf")] + cuts + [float("inf")]
     keyed = df.withColumn("_okey", F.col(order_col).cast("double"))
     bucketed = Bucketizer(splits=splits, inputCol="_okey", outputCol="_range",
@@ -43,7 +43,7 @@ def running_sums(df: DataFrame, order_col: str, sum_cols, group_cols=(),
     scheme as ``row_position``."""
     g = list(group_cols)
     cuts = df.approxQuantile(order_col, [i / ranges for i in range(1, ranges)], 0.001)
-    cuts = sorted({float(c) for c in cuts if c is not None})
+    cuts = sorted({float(c) for c in cuts if c is not None}) or [0.0]
     splits = [float("-inf")] + cuts + [float("inf")]
     keyed = df.withColumn("_okey", F.col(order_col).cast("double"))
     bucketed = Bucketizer(splits=splits, inputCol="_okey", outputCol="_range",

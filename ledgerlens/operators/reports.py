@@ -168,7 +168,8 @@ def range_histogram(spark: SparkSession, values: DataFrame, column: str, bins: i
     (widened by 0.5 each side when they are equal); the last bin includes the
     maximum; NULL values are ignored; groups without values give no rows.
 
-    Only the per-group ranges (one row per group) are joined back."""
+    The groups must be few, such as the populations and statistics of a report: their
+    ranges are sent to every task, so that no group's rows have to meet."""
     v = F.col(column)
     vals = values.where(v.isNotNull())
     g = list(group_cols)
@@ -180,7 +181,7 @@ def range_histogram(spark: SparkSession, values: DataFrame, column: str, bins: i
     ranges = ranges.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(bins))
     keyed = vals.withColumn("_j", F.lit(1))
     b = F.least(F.floor((v - F.col("_lo")) / F.col("_w")).cast("int") + 1, F.lit(bins))
-    counted = (keyed.join(ranges.withColumn("_j", F.lit(1)), [*g, "_j"])
+    counted = (keyed.join(F.broadcast(ranges.withColumn("_j", F.lit(1))), [*g, "_j"])
                .groupBy(*g, b.alias("bin")).agg(F.count(F.lit(1)).alias("rows")))
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"),
                                            F.lit(1).alias("_j"))
