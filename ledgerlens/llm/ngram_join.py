@@ -163,10 +163,15 @@ def _frequencies(counters: DataFrame) -> np.ndarray:
                 total += counters
         yield pa.RecordBatch.from_pydict({"counters": pa.array([total.tobytes()], pa.binary())})
 
+    def in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in add_up(batches):
+            steps = 12 * np.log2(np.frombuffer(batch.column(0)[0].as_buffer(), np.int64) + 1)
+            yield pa.RecordBatch.from_pydict({"steps": pa.array([np.minimum(steps, 255).astype(np.uint8).tobytes()], pa.binary())})
+
     tasks = max(1, math.isqrt(counters.count()))
-    total = counters.repartition(tasks).mapInArrow(add_up, "counters binary") \
-        .repartition(1).mapInArrow(add_up, "counters binary").first()[0]
-    return np.minimum(12 * np.log2(np.frombuffer(total, np.int64) + 1), 255).astype(np.uint8)
+    steps = counters.repartition(tasks).mapInArrow(add_up, "counters binary") \
+        .repartition(1).mapInArrow(in_steps, "steps binary").first()[0]
+    return np.frombuffer(steps, np.uint8)
 
 
 def _first_grams(percent: int, frequencies: Broadcast):
@@ -344,19 +349,20 @@ def ngram_components(docs: DataFrame, percent: int = 80) -> DataFrame:
     links = stored(_linked(docs, classes, led, percent))
     # What leaders left apart: each class with the largest component near it, then one
     # pair of each two components, the closest by their parities, then all that remain.
-    def closest(apart: DataFrame) -> DataFrame:
-        return _between_components(apart, classes, percent).groupBy("low", "high").agg(
-            F.min(F.struct("apart", "class_a", "class_b", "n_a", "n_b")).alias("pair")) \
-            .select("pair.class_a", "pair.class_b", "pair.n_a", "pair.n_b")
-
-    def every(apart: DataFrame) -> DataFrame:
-        return _between_components(apart, classes, percent).select("class_a", "class_b", "n_a", "n_b")
+    shared = stored(_apart(shared, connected_components(links)))
+    links = links.unionByName(stored(_linked(docs, classes, _to_largest(shared, percent), percent)))
+    pairs = stored(_between_components(_apart(shared, connected_components(links)), classes, percent))
+    closest = pairs.groupBy("low", "high").agg(
+        F.min(F.struct("apart", "class_a", "class_b", "n_a", "n_b")).alias("pair")) \
+        .select("pair.class_a", "pair.class_b", "pair.n_a", "pair.n_b")
+    links = links.unionByName(stored(_linked(docs, classes, closest, percent)))
+    components = connected_components(links)
+    for end in ("low", "high"):      # a component is named after one of its classes
+        pairs = pairs.join(components.select(F.col("node").alias(end), F.col("component").alias(f"{end}_now")), end, "left")
+    apart = F.coalesce("low_now", "low") != F.coalesce("high_now", "high")
+    links = links.unionByName(_linked(docs, classes, pairs.where(apart).select("class_a", "class_b", "n_a", "n_b"), percent))
 
     components = connected_components(links)
-    for pairs_of in (lambda apart: _to_largest(apart, percent), closest, every):
-        shared = stored(_apart(shared, components))
-        links = links.unionByName(stored(_linked(docs, classes, pairs_of(shared), percent)))
-        components = connected_components(links)
     placed = profiles.join(components, profiles["class"] == components["node"], "left").select(
         "doc_id", "row_key", "n_shingles", F.coalesce("component", "class").alias("component"))
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
