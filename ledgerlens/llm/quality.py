@@ -82,16 +82,14 @@ def _rising_curve(x: np.ndarray, good: np.ndarray) -> tuple[tuple[float, ...], t
             tuple((sums[:, 1] + pull) / (sums[:, 2] + 2 * pull)))
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000,
-                      excerpt_chars: int = 2000) -> QualityModel:
+def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000) -> QualityModel:
     """Learn from at most ``sample_rows`` labelled documents of each class.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
     ``quality`` (1 good, 0 bad; others are passed over).  The sample is the
-    same at every run: it is taken in the order of a hash of the id.  Of each
-    sampled text an excerpt of ``excerpt_chars`` characters at a hashed place
-    is learned, so the sample's size has a fixed bound and is small enough to
-    broadcast and to collect.  Two thirds of the rows make the dictionaries
+    same at every run: it is taken in the order of a hash of the id.  The driver
+    learns from the whole texts of these rows, so choose fewer where texts are books.
+    Two thirds of the rows make the dictionaries
     and the rest fit the curve, where both classes weigh the same however rare
     one is.  Without rows of both classes every text scores 0.5.
     """
@@ -100,21 +98,18 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 300
         .where("doc_id is not null")
     sample = known.where("quality = 1").orderBy(order, "doc_id").limit(sample_rows).unionByName(
         known.where("quality = 0").orderBy(order, "doc_id").limit(sample_rows))
-    text = F.coalesce(F.col("text"), F.lit(""))
-    start = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(1)),
-                   F.greatest(F.length(text) - excerpt_chars + 1, F.lit(1))) + 1
-    excerpt = F.substring(text, start.cast("int"), F.lit(excerpt_chars))
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id") \
-        .select("doc_id", "quality", excerpt.alias("excerpt")).dropDuplicates() \
-        .orderBy(order, "doc_id", "excerpt", "quality").limit(2 * sample_rows).toPandas()
-    texts, quality = rows["excerpt"].tolist(), rows["quality"].to_numpy(dtype=float)
+        .select("doc_id", "quality", F.coalesce("text", F.lit("")).alias("text")).dropDuplicates() \
+        .orderBy(order, "doc_id", "text", "quality").limit(2 * sample_rows).toPandas()
+    texts, quality = rows["text"].tolist(), rows["quality"].to_numpy(dtype=float)
     if len(set(quality)) < 2:
         return QualityModel(b"", b"", (0.0,), (0.5,))
     for_curve = np.zeros(len(texts), dtype=bool)
     for value in (0, 1):  # of each class in turn, so that neither part lacks one
         for_curve[np.flatnonzero(quality == value)[2::3]] = True
-    chosen = [[t.encode() for t, q, c in zip(texts, quality, for_curve, strict=True)
-               if q == value and not c and t] for value in (1, 0)]
+    # In blocks, as they are compressed, so that passages late in a long text count too.
+    chosen = [[t.encode()[i:i + BLOCK] for t, q, c in zip(texts, quality, for_curve, strict=True)
+               if q == value and not c for i in range(0, len(t.encode()), BLOCK)] for value in (1, 0)]
     draft = QualityModel(_dictionary(chosen[0]), _dictionary(chosen[1]), (0.0,), (0.5,))
     if not for_curve.any():
         for_curve[:] = True
