@@ -30,11 +30,18 @@ OTHER_PARTS = frozenset("""ad ads advert advertisement adverts alert banner brea
     toolbar widget""".split())
 #: Those that inside a longer name, as in "section-header" or "text-widget", often name main text.
 DOUBTFUL = frozenset("alert banner header menu notice notices widget".split())
+#: Those that inside a longer name may be the topic of an article's section, as in
+#: "related-work" or "share-price-analysis".
+TOPICS = frozenset("""disclaimer footer login masthead modal nav navigation newsletter pager pagination popup promo
+    related share sharing sidebar social sponsor subscribe toolbar""".split())
+#: A section so named has at least so many characters per tag; buttons have fewer.
+SECTION_DENSITY = 20
 COMMENTS = frozenset(("comment", "comments"))
 #: Words that make a name tell what a page has, as in "has-sidebar" or "comments-open".
 STATES = frozenset("closed disabled enabled has hide is no open show with without".split())
 #: From this share of a page's text on, an element is taken for what holds the page's text.
 MOST_TEXT = 0.8
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINERS = frozenset("#page html body main article section div td blockquote".split())
 BLOCKS = CONTAINERS | LEFT_OUT | frozenset("""address caption center dd details dl dt fieldset figcaption figure h1 h2
@@ -61,15 +68,17 @@ def _is_hidden(attributes: list) -> bool:
                for name, value in attributes)
 
 
-def _other_parts_named(attributes: list) -> frozenset:
-    """The other parts that classes, id and role name; a doubtful one has a "?"."""
+def _other_parts_named(attributes: list, in_article: bool) -> frozenset:
+    """The other parts that classes, id and role name; doubtful ones are a "?", and
+    what may be a topic of an article is a "topic"."""
     found = set()
     for name, value in attributes:
         if name in ("class", "id", "role") and value:
             for whole in value.lower().split():
                 words = {whole, *re.split(r"[^a-z]+", whole)}
                 if words.isdisjoint(STATES):
-                    found |= {w if w == whole or w not in DOUBTFUL else "?" for w in words & OTHER_PARTS}
+                    found |= {w if w == whole else "?" if w in DOUBTFUL else "topic" if in_article and w in TOPICS else w
+                              for w in words & OTHER_PARTS}
     return frozenset(found)
 
 
@@ -80,6 +89,7 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.elements = [_Element("#page", None, False)]
         self.open = [self.elements[0]]
+        self.articles = 0          # open ones
         self.feed(html)
         self.close()
 
@@ -87,6 +97,7 @@ class _Page(HTMLParser):
         """Close the nearest open element of these, unless one of ``within`` is nearer."""
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag in tags:
+                self.articles -= sum(x.tag in ("article", "main") for x in self.open[depth:])
                 del self.open[depth:]
                 return
             if self.open[depth].tag in within:
@@ -98,11 +109,13 @@ class _Page(HTMLParser):
         if tag in ENDS_WITH_NEXT:
             self._end(ENDS_WITH_NEXT[tag], NESTS)
         parent = self.open[-1]
-        element = _Element(tag, parent, tag in LEFT_OUT or _is_hidden(attrs), _other_parts_named(attrs))
+        element = _Element(tag, parent, tag in LEFT_OUT or _is_hidden(attrs), _other_parts_named(
+            attrs, self.articles > 0))
         parent.content.append(element)
         self.elements.append(element)
         if tag not in VOID:
             self.open.append(element)
+            self.articles += tag in ("article", "main")
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -122,20 +135,23 @@ def _judge_names(elements: list[_Element]) -> None:
     """Leave out elements named as other parts, but not what holds the page's text."""
     if not any(x.named for x in elements):
         return
-    sizes = {id(x): [0, 0, 0] for x in elements}       # characters, those in links, links
+    sizes = {id(x): [0, 0, 0, 1] for x in elements}       # characters, those in links, links, tags
     for element in reversed(elements):
         size = sizes[id(element)]
         size[0] += sum(len(x.strip()) for x in element.content if isinstance(x, str))
         if element.tag == "a":
-            size[1:] = size[0], 1
+            size[1:3] = size[0], 1
         if element.parent and not element.other:
             above = sizes[id(element.parent)]
             above[:] = (a + b for a, b in zip(above, size, strict=True))
     page = sizes[id(elements[0])][0]
     for element in elements:
         if element.named:
-            chars, link_chars, links = sizes[id(element)]
+            chars, link_chars, links, tags = sizes[id(element)]
             is_list = links > 1 and link_chars * 2 >= chars
+            if "topic" in element.named and not is_list:
+                sparse = chars < SECTION_DENSITY * tags and element.tag not in HEADINGS
+                element.named = element.named - {"topic"} | {"share" if sparse else "?"}
             holds_text = chars >= MOST_TEXT * page and element.named.isdisjoint(COMMENTS)
             element.other |= is_list or element.named != {"?"} and not holds_text
 

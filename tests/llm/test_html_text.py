@@ -43,3 +43,14 @@ def test_odd_pages(spark):
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string"))
     assert [(r.text, r.n_chars) for r in got.orderBy("page_id").collect()] == [(t, len(t)) for t in [*pages.values(), ""]]
     assert extract_main_text(got.selectExpr("page_id", "url", "text as html").where("false")).count() == 0
+
+
+def test_sections_of_an_article_stay_whatever_their_topic():
+    text = SENTENCE.strip()
+    for name in ("related-work", "social-history", "share-price-analysis", "login-guide", "sidebar-note"):
+        for section in (f'<section id="{name}"><h2 id="{name}">Part</h2><p>{text}</p></section>',
+                        f'<section class="{name}"><h2>Part</h2><p>{text}</p></section>'):
+            page = f"""<body><article><p>{text * 4}</p>{section}<div class="social-share">Share <b>this</b></div>
+              <div class="comment-list">{text * 9}</div><div class="cookie-notice">{text}</div>
+              <div class="sidebar">{text}</div></article></body>"""
+            assert main_text(page) == f"{text * 4}\n\nPart\n\n{text}", name
