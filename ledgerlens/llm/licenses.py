@@ -37,7 +37,11 @@ _ADDRESSES = ("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
               "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
               "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA")
 
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(copyright|\(c\)|©)[\s,:]*(\(c\)|©|[0-9]|by\b|<|\[).*$|\ball rights reserved\b"
+#: Words that follow "copyright" in the terms of licences, where it names no owner.
+_TERMS = """a an and are claims disclaimer doctrines for holders? if in infringement interest is laws? licen[cs]es? notices? of
+    on or owners? ownership permission protection resulting statement the to treaty under""".split()
+_COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}\n]*((copyright|\(c\)|©)[\s,:]*(\(c\)|©|[0-9]|by\b|<|\[)"
+                   rf"|copyright[ \t]+(?!({'|'.join(_TERMS)})\b)\p{{L}}).*$|\ball rights reserved\b")
 #: What differs between equivalent spellings: licence and license, -ise and -ize,
 #: -our and -or, -lled and -led, non-commercial and noncommercial, copyright owner
 #: and holder, whilst and while, acknowledgement and acknowledgment, http and https.

@@ -41,4 +41,13 @@ def test_notices_and_odd_rows(spark):
         (None, []), (None, ["CC-BY-NC-4.0", "MIT"])]
     own = spark.createDataFrame([("own", False, "Use it."), ("none", False, "")], "license string, is_notice boolean, text string")
     assert scanned(spark, ["use it", "", "--"], known=own) == [("own", []), (None, []), (None, [])]
-    assert scanned(spark, [""])[:0] == []
+    assert scanned(spark, []) == []
+
+
+def test_any_copyright_line_is_passed_over(spark):
+    mit = next(r.text for r in known_licenses(spark).where("not is_notice and license = 'MIT'").collect())
+    terms = mit[mit.index("Permission is"):]
+    # Headings with made-up names.
+    headings = ["Copyright Some Company, Inc. and other contributors.", "Copyright Some Body 2020",
+                "MIT License\n\nCopyright Some Body", "Copyright holders may do as they please."]
+    assert scanned(spark, [f"{heading}\n\n{terms}" for heading in headings]) == [("MIT", [])] * 3 + [(None, [])]
