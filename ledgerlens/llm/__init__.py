@@ -12,5 +12,8 @@ the tables of a folder.  Nothing else in ``ledgerlens`` imports this package.
 * ``near_dup``   -- near-duplicate embeddings through rotated binary codes
 * ``wordpiece``  -- greedy word-piece counts through a failure-link automaton
 * ``html_text``  -- main text of web pages by composite text density
+* ``lexical``    -- ranked search for words, term and document at a time
+* ``credentials`` -- secrets, judged by how many owners have them
+* ``spelling``   -- spelling variants through pairs of trie nodes
 * ``licenses``   -- recognition of known licence texts by canonical digest
 """
