@@ -7,12 +7,13 @@ later ones go.  Shorter repetitions, such as a shared heading, stay.
 
 1. Winnowing marks, in every passage, the place whose next words have the
    smallest hash.  Equal passages are marked at the same word, so no repetition
-   can escape.  Half a passage from the mark on is its fingerprint.
+   can escape.  The first words from the mark on are its fingerprint.
 2. Marks with a fingerprint found elsewhere are compared with all the words
    that passages around them can reach.  Where these are equal too, everything
    around the later mark is a repetition.
-3. Where they differ, a repetition starts or ends nearby: there, and only
-   there, passages are compared word by word.
+3. Where they differ, a repetition may start or end nearby.  It reaches far
+   enough to one side of the mark to share half of the words there.  Only on
+   such sides are passages compared word by word.
 """
 
 from __future__ import annotations
@@ -30,42 +31,81 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(r"(\S+)"), F.lit(1)), lambda word: F.xxhash64(word))
 
 
+def _core(min_words: int) -> int:
+    """Words of a fingerprint.  Shorter ones make fewer marks but more of them
+    equal by chance."""
+    return max(1, min_words * 2 // 5)
+
+
 def _marks(docs: DataFrame, min_words: int) -> DataFrame:
     """The marks of each document: ``place``, ``fingerprint``, and the hash
-    ``around`` of the words from ``start`` up to ``end`` that passages with the
-    fingerprint reach."""
-    half = (min_words + 1) // 2
-    places = min_words - half + 1
+    ``around`` of all words that passages with the fingerprint reach; ``before``
+    and ``after`` are hashes of the nearer half of those on either side.
+    ``size`` is the document's number of words."""
+    core = _core(min_words)
+    room = min_words - core
+    near = (room + 1) // 2
     marks = docs.select("doc_id", "doc_key", _word_hashes(F.col("text")).alias("words")) \
         .where(F.size("words") >= min_words) \
         .withColumn("least", F.transform("words", lambda word, i: F.xxhash64(
-            word, *(F.get("words", i + k) for k in range(1, min(3, half)))).bitwiseAND(~_POSITION).bitwiseOR(i)))
+            word, *(F.get("words", i + k) for k in range(1, min(3, core)))).bitwiseAND(~_POSITION).bitwiseOR(i)))
     reach = 1
-    while reach < places:       # the least of 2, 4, 8 ... places
-        step = min(reach, places - reach)
+    while reach <= room:       # the least of 2, 4, 8 ... places
+        step = min(reach, room + 1 - reach)
         marks = marks.withColumn("least", F.zip_with(
             "least", F.slice("least", step + 1, F.size("least")), lambda a, b: F.least(a, b)))
         reach += step
 
     def mark(least: Column) -> Column:
         at = least.bitwiseAND(_POSITION).cast("int")
-        start = F.greatest(at + half - min_words, F.lit(0))
-        end = F.least(at + min_words, F.size("words"))
-        return F.struct(at.alias("at"), start.alias("start"), end.alias("end"),
-                        F.xxhash64(F.slice("words", at + 1, half)).alias("fingerprint"),
-                        F.xxhash64(F.slice("words", start + 1, end - start), at - start).alias("around"))
 
-    found = F.transform(F.array_distinct(F.slice("least", 1, F.size("words") - min_words + 1)), mark)
-    return marks.select("doc_id", "doc_key", F.explode(found).alias("mark")).select(
-        F.struct("doc_id", "doc_key", "mark.at").alias("place"), "mark.start", "mark.end", "mark.fingerprint",
-        "mark.around")
+        def words(start: int, end: int) -> Column:
+            """Hash of the words from ``start`` up to ``end``, counted from the mark."""
+            first = F.greatest(at + start, F.lit(0))
+            return F.xxhash64(F.slice("words", first + 1, F.greatest(at + end - first, F.lit(0))))
 
+        return F.struct(at.alias("at"), words(0, core).alias("fingerprint"), words(-near, 0).alias("before"),
+                        words(core, core + near).alias("after"), words(-room, -near).alias("far_before"),
+                        words(core + near, min_words).alias("far_after"))
 
-def _passages(docs: DataFrame, marks: DataFrame, min_words: int) -> DataFrame:
-    """All passages with the fingerprint of one of ``marks``: two hashes of the
-    words, so that none of billions is taken for another, and ``place``."""
-    starts = marks.groupBy("place.doc_key").agg(F.array_distinct(F.flatten(F.collect_list(
-        F.sequence("start", F.least("place.at", F.col("end") - min_words))))).alias("starts"))
+    found = F.transform(F.array_distinct(F.slice("least", 1, F.size("words") - min_words + 1)), mark)
+    return marks.select("doc_id", "doc_key", F.size("words").alias("size"), F.explode(found).alias("mark")).select(
+        F.struct("doc_id", "doc_key", "mark.at").alias("place"), "size", "mark.fingerprint",
+        F.xxhash64("mark.far_before", "mark.before", "mark.after", "mark.far_after", F.least("mark.at", F.lit(room)),
+                   F.least(F.col("size") - F.col("mark.at"), F.lit(min_words))).alias("around"),
+        F.hash("mark.before").alias("before"), F.hash("mark.after").alias("after"))
+
+
+def _open_sides(marks: DataFrame, min_words: int) -> DataFrame:
+    """Where passages may be repeated though not all words around their mark
+    are: ``doc_key`` and the first and last position, ``low`` and ``high``, at
+    which they start."""
+    room = min_words - _core(min_words)
+    near = (room + 1) // 2
+    several = marks.groupBy("fingerprint").agg(F.min("around").alias("a"), F.max("around").alias("b")) \
+        .where("a < b").select("fingerprint")
+    at = F.col("place.at")
+
+    def side(left: bool, words: str, low: Column, high: Column) -> Column:
+        return F.struct(F.lit(left).alias("left"), F.col(words).alias("words"), low.alias("low"), high.alias("high"))
+
+    both = F.array(side(True, "before", at - room, at - near), side(False, "after", at - (room - near), at))
+    sides = stored(marks.groupBy("fingerprint", "around").agg(
+        F.min(F.struct("place", "size", "before", "after")).alias("first"))
+        .join(several, "fingerprint", "left_semi").select("fingerprint", "around", "first.*")
+        .select("fingerprint", "around", "place.doc_key", "size", F.inline(both))
+        .withColumns({"low": F.greatest("low", F.lit(0)), "high": F.least("high", F.col("size") - min_words)})
+        .where("low <= high").drop("size"))
+    key = ["fingerprint", "left", "words"]
+    shared = sides.groupBy(key).agg(F.min("around").alias("a"), F.max("around").alias("b")).where("a < b").select(key)
+    return stored(sides.join(shared, key, "left_semi").select("doc_key", "low", "high"))
+
+
+def _passages(docs: DataFrame, sides: DataFrame, min_words: int) -> DataFrame:
+    """All passages that start in one of ``sides``: two hashes of the words, so
+    that none of billions is taken for another, and ``place``."""
+    starts = sides.groupBy("doc_key").agg(F.array_distinct(F.flatten(F.collect_list(
+        F.sequence("low", "high")))).alias("starts"))
     texts = probably_in(docs, starts, "doc_key").dropDuplicates(["doc_key"]).join(starts, "doc_key") \
         .select("doc_id", "doc_key", "starts", _word_hashes(F.col("text")).alias("words"))
 
@@ -93,15 +133,13 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     shared = marks.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b")) \
         .where("a < b").select("fingerprint")
     marks = stored(marks.join(shared, "fingerprint", "left_semi"))
-    whole = _later(marks, ["fingerprint", "around"]).select("place.doc_key", "start", "end")
+    at = F.col("place.at")
+    whole = _later(marks, ["fingerprint", "around"]).select(
+        "place.doc_key", F.greatest(at + _core(min_words) - min_words, F.lit(0)).alias("start"),
+        F.least(at + min_words, "size").alias("end"))
 
-    kinds = marks.groupBy("fingerprint", "around").agg(F.min(F.struct("place", "start", "end")).alias("first"))
-    several = marks.groupBy("fingerprint").agg(F.min("around").alias("a"), F.max("around").alias("b")) \
-        .where("a < b").select("fingerprint")
-    edges = stored(kinds.join(several, "fingerprint", "left_semi").select("first.*")
-                   .where(F.col("end") - F.col("start") >= min_words))
-    partly = _later(stored(_passages(docs, edges, min_words)), ["hash", "hash_2"]).select(
-        "place.doc_key", F.col("place.at").alias("start"), (F.col("place.at") + min_words).alias("end"))
+    partly = _later(stored(_passages(docs, _open_sides(marks, min_words), min_words)), ["hash", "hash_2"]).select(
+        "place.doc_key", at.alias("start"), (at + min_words).alias("end"))
 
     found = whole.where(F.col("end") - F.col("start") >= min_words).unionByName(partly) \
         .groupBy("doc_key", "start").agg(F.max("end").alias("end"))
