@@ -25,11 +25,16 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def letter_share(text: Column) -> Column:
-    """Share of letters and spaces in a text, from 0.05 to 1: a plain measure
-    of quality that needs no model."""
-    plain = F.try_divide(F.length(F.regexp_replace(text, r"[^\p{L}\s]+", "")), F.length(text))
-    return F.greatest(F.coalesce(plain, F.lit(0.0)), F.lit(0.05))
+#: What says nothing in a text: words that are repeated at once, and signs and digits.
+_EMPTY_PARTS = r"(?<!\S)(\S++)\s++(?=\1(?!\S))|[^\p{L}\p{M}\s]+"
+
+
+def plain_quality(text: Column) -> Column:
+    """Share of a text that is left without signs, digits and words repeated at
+    once, from 0.05 to 1.  It needs no model and no labels, and holds for any
+    language; a missing or empty text has 0.05."""
+    left = F.try_divide(F.length(F.regexp_replace(text, _EMPTY_PARTS, "")), F.length(text))
+    return F.greatest(F.coalesce(left, F.lit(0.0)), F.lit(0.05))
 
 
 def source_targets(sizes: DataFrame, weights=(3, 1, 2), share: float = 1.5, most_epochs: int = 2) -> DataFrame:
@@ -67,13 +72,13 @@ def mix_sources(docs: DataFrame, quality: Column | None = None, weights=(3, 1, 2
     ``size`` in words, ``source_size``, ``target`` of the source and ``taken``
     words, repeats counted.  The words taken of a source add up to its target,
     rounded down: of the document in which the budget ends only the first
-    words are taken.  ``quality`` (default: ``letter_share``) is a positive
+    words are taken.  ``quality`` (default: ``plain_quality``) is a positive
     weight.  Draws depend on id and text alone, so a rerun gives the same mix.
     Documents without words have nothing to take.
     """
     row_key = F.xxhash64("doc_id", "text")
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) + 0.5) / F.lit(2.0 ** 53)
-    weight = letter_share(F.col("text")) if quality is None else quality
+    weight = plain_quality(F.col("text")) if quality is None else quality
     drawn = stored(docs.select("doc_id", "source", row_key.alias("row_key"), word_count(F.col("text")).alias("size"),
                                (-F.log(uniform) / weight).alias("key"))
                    .withColumn("slot", F.floor((1 - F.exp(-F.col("key"))) * SLOTS).cast("int")))

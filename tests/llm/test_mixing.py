@@ -1,11 +1,13 @@
 """Mixes of small invented sources against the rules they must keep."""
 
+import math
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.mixing import mix_sources, take_mix
+from ledgerlens.llm.mixing import mix_sources, plain_quality, take_mix
 
 
 def expected_targets(sizes, weights=(3, 1, 2), share=1.5):
@@ -58,6 +60,41 @@ def test_better_documents_are_likelier(spark):
     assert taken[True] > 1.5 * taken[False]
 
 
+def quality_by_hand(text):
+    words = re.findall(r"\S+\s*", text)
+    fresh = [w for w, after in zip(words, [*words[1:], ""], strict=True) if w.strip() != after.strip()]
+    return max(0.05, sum(c.isalpha() or c.isspace() for c in "".join(fresh)) / len(text))
+
+
+def test_quality_without_labels(spark):
+    texts = ["A plain sentence", "spam spam spam spam", "w0rd$ $$$ 12 of", "go gone go", "x" * 300000, "the the\nend"]
+    rows = spark.createDataFrame([(t,) for t in [*texts, "", None]], "text string") \
+        .select("text", plain_quality(F.col("text")).alias("quality")).collect()
+    assert all(math.isclose(r.quality, quality_by_hand(r.text) if r.text else 0.05) for r in rows)
+    assert rows[1].quality < 0.3 < 0.9 < rows[0].quality
+
+
+def test_the_smallest_keys_win(spark):
+    rng = random.Random(8)
+    words = ["pear", "plum", "fig", "$$$", "fig fig fig"]
+    docs = frame(spark, [(i, rng.choice("aab"), " ".join(rng.choices(words, k=rng.randint(1, 30)))) for i in range(600)])
+    draws = docs.withColumns({"row_key": F.xxhash64("doc_id", "text"), "draw": F.xxhash64("doc_id", "text", F.lit(17))})
+    left, expected = {}, {}
+    mix = {r.doc_id: r for r in mix_sources(docs, share=0.7).collect()}
+
+    def key(r):
+        uniform = (((r.draw % 2 ** 64) >> 11) + 0.5) / 2 ** 53
+        return -math.log(uniform) / quality_by_hand(r.text), r.row_key
+
+    for r in sorted(draws.collect(), key=key):
+        size, target = len(r.text.split()), mix[r.doc_id].target
+        epochs, part = divmod(math.floor(target), mix[r.doc_id].source_size)
+        taken = min(size, left.setdefault(r.source, part))
+        left[r.source] -= taken
+        expected[r.doc_id] = epochs * size + taken
+    assert {i: r.taken for i, r in mix.items()} == expected
+
+
 def test_documents_of_a_mix(spark):
     docs = frame(spark, [(1, "a", " one  two\nthree four"), (2, "a", "five"), (3, "b", "x y z"), (4, "c", None)])
     mix = mix_sources(docs)
