@@ -18,7 +18,7 @@ from ledgerlens.models.neighbours import NearestNeighbours
 from ledgerlens.models.perceptron import Perceptron
 from ledgerlens.models.scaling import standardize
 from ledgerlens.models.splits import split_tables
-from ledgerlens.models.trees import ExtraTrees, GradientBoosting, RandomForest
+from ledgerlens.models.trees import Columns, ExtraTrees, GradientBoosting, RandomForest
 
 FEATURES = [f"x{i}" for i in range(6)]
 
@@ -158,3 +158,12 @@ def test_larger_penalty_shrinks_the_weights():
     sizes = [sum((w ** 2).sum() for w in Perceptron(hidden=16, penalty=p, max_iter=200, rate=0.01).fit(
         x, y, np.arange(200), np.random.default_rng(1))) for p in (0.0, 1.0, 10.0)]
     assert sizes[0] > sizes[1] > sizes[2]
+
+
+def test_tree_columns_sort_like_their_values():
+    random = np.random.default_rng(2)
+    x = np.column_stack([random.normal(size=70_000), random.integers(0, 9, 70_000)])
+    rows = random.permutation(70_000)[:50_000]
+    columns = Columns(x)
+    for feature in range(2):
+        assert (columns.order(feature, rows) == rows[np.argsort(x[rows, feature], kind="stable")]).all()
