@@ -3,9 +3,11 @@
 import tracemalloc
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from ledgerlens.models.boosting import RealAdaBoost
 from ledgerlens.models.neighbours import NearestNeighbours
+from ledgerlens.models.splits import Splits
 
 
 def _peak_bytes(work) -> int:
@@ -29,3 +31,14 @@ def test_boosting_takes_little_memory_beside_the_rows():
     x = random.normal(size=(20_000, 40))
     y = (x[:, 0] > 1).astype(float)
     assert _peak_bytes(lambda: RealAdaBoost(rounds=2).fit(x, y, np.arange(len(y)), random)) < 3.5 * x.nbytes
+
+
+def test_neighbours_are_scored_without_models_on_the_driver(spark, monkeypatch):
+    x = [[float(i)] for i in range(60)]
+    train = spark.createDataFrame([(0, 0, i, float(i > 30), x[i]) for i in range(60)],
+                                  "repeat int, fold int, loan_id long, label double, x array<double>")
+    monkeypatch.setattr(NearestNeighbours, "group_rows", 7)
+    monkeypatch.setattr(NearestNeighbours, "models", None)
+    splits = Splits(train, train.withColumn("split", F.lit("test")), [(0, 0)], ["x"])
+    scores = {r["loan_id"]: r["p_default"] for r in NearestNeighbours(k=1).score(splits).collect()}
+    assert scores == {i: float(i > 30) for i in range(60)}
