@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.codes import OPERATION_LABELS, PURPOSE_LABELS, TYPE_LABELS
+from ..sources.stage import stored
 from .monthly import MONTHLY_METRICS, monthly_stats
 
 SIGNATURE_KEYS = ("account_id", "typetrans", "operationtrans", "amount", "amount2",
@@ -119,13 +120,13 @@ def monthly_stats_extended(ledger: DataFrame, share: float = 0.25,
     ``_rep`` metrics use the recurring postings alone (their own first-to-last
     range and reported balances).  Months outside that range have NULL in all
     14 ``_rep`` columns; an account with no recurring posting has 0 in all 14 in
-    every month.
+    every month.  Signatures and recurring months are read twice each, so both
+    are stored.
     """
     panel = monthly_stats(ledger)
-    recurring = recurring_rows(ledger, recurring_adaptive(ledger, share), match)
-    rep = monthly_stats(recurring)
-    rep = rep.select("account_id", "month_end",
-                     *[F.col(m).alias(f"{m}_rep") for m in MONTHLY_METRICS])
+    recurring = recurring_rows(ledger, stored(recurring_adaptive(ledger, share)), match)
+    rep = stored(monthly_stats(recurring).select(
+        "account_id", "month_end", *[F.col(m).alias(f"{m}_rep") for m in MONTHLY_METRICS]))
     has_rep = rep.select("account_id").distinct().withColumn("_has_rep", F.lit(True))
     joined = (panel.join(rep, ["account_id", "month_end"], "left")
               .join(has_rep, "account_id", "left"))

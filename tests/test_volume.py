@@ -4,6 +4,7 @@ import pytest
 
 from ledgerlens.operators import spread
 from ledgerlens.plans import ledger as LG
+from ledgerlens.plans import recurring as RC
 from ledgerlens.sources.bank import describe_columns, read_table
 
 from .conftest import data_dir
@@ -28,3 +29,8 @@ def test_columns_are_described_without_a_row_per_value(spark):
     described = describe_columns("loan", table)
     assert "Expand" not in _plan(described)
     assert [tuple(row)[4:] for row in described.orderBy("column").collect()] == [(2, 2, 2), (2, 1, 1)]
+
+
+def test_recurring_panel_is_worked_out_once(spark):
+    plan = _plan(RC.monthly_stats_extended_query(spark, data_dir("sf0.01")))
+    assert plan.count("Window") <= 1
