@@ -18,6 +18,7 @@ def _plan(df) -> str:
     LG.calendar_parts_query,
     LG.end_of_day_query,
     LG.daily_balance_query,
+    LG.monthly_balance_query,
 ], ids=lambda query: query.__name__)
 def test_more_postings_get_more_tasks(spark, monkeypatch, query):
     size = spread.input_bytes(read_table(spark, data_dir("sf0.01"), "trans"))
