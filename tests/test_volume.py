@@ -5,6 +5,7 @@ import pytest
 from ledgerlens.operators import spread
 from ledgerlens.plans import ledger as LG
 from ledgerlens.plans import recurring as RC
+from ledgerlens.plans import reports as RP
 from ledgerlens.sources.bank import describe_columns, read_table
 
 from .conftest import data_dir
@@ -19,6 +20,7 @@ def _plan(df) -> str:
     LG.end_of_day_query,
     LG.daily_balance_query,
     LG.monthly_balance_query,
+    RP.account_summary_query,
 ], ids=lambda query: query.__name__)
 def test_more_postings_get_more_tasks(spark, monkeypatch, query):
     size = spread.input_bytes(read_table(spark, data_dir("sf0.01"), "trans"))
