@@ -21,6 +21,7 @@ def _plan(df) -> str:
     LG.daily_balance_query,
     LG.monthly_balance_query,
     RP.account_summary_query,
+    RP.flatten_summary_query,
 ], ids=lambda query: query.__name__)
 def test_more_postings_get_more_tasks(spark, monkeypatch, query):
     size = spread.input_bytes(read_table(spark, data_dir("sf0.01"), "trans"))
