@@ -3,6 +3,7 @@
 import pytest
 
 from ledgerlens.operators import spread
+from ledgerlens.plans import features as FE
 from ledgerlens.plans import ledger as LG
 from ledgerlens.plans import recurring as RC
 from ledgerlens.plans import reports as RP
@@ -22,6 +23,7 @@ def _plan(df) -> str:
     LG.monthly_balance_query,
     RP.account_summary_query,
     RP.flatten_summary_query,
+    FE.panel_of,
 ], ids=lambda query: query.__name__)
 def test_more_postings_get_more_tasks(spark, monkeypatch, query):
     size = spread.input_bytes(read_table(spark, data_dir("sf0.01"), "trans"))
