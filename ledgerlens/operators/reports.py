@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .monthly import MONTHLY_METRICS
+from .spread import spread
 
 # Child table -> [(reference column, parent table, parent key)].
 REFERENCES = {
@@ -54,7 +55,7 @@ def validate_bank_tables(tables: dict[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         key = df.columns[0]
         stats = df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("distinct_keys"))
-        distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+        distinct_rows = spread(df, *df.columns).distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
         orphans = _orphans(name, df, tables)
         one = (stats.withColumn("_j", F.lit(1))
                .join(distinct_rows.withColumn("_j", F.lit(1)), "_j")

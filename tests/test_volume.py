@@ -25,6 +25,7 @@ def _plan(df) -> str:
     RP.flatten_summary_query,
     FE.panel_of,
     LG.monthly_stats_query,
+    RP.validate_bank_tables_query,
 ], ids=lambda query: query.__name__)
 def test_more_postings_get_more_tasks(spark, monkeypatch, query):
     size = spread.input_bytes(read_table(spark, data_dir("sf0.01"), "trans"))
