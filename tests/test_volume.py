@@ -4,6 +4,7 @@ import pytest
 
 from ledgerlens.operators import spread
 from ledgerlens.plans import features as FE
+from ledgerlens.plans import jobs as JB
 from ledgerlens.plans import ledger as LG
 from ledgerlens.plans import recurring as RC
 from ledgerlens.plans import reports as RP
@@ -34,6 +35,16 @@ def test_more_postings_get_more_tasks(spark, monkeypatch, query):
     assert f", {parts})" in _plan(query(spark, data_dir("sf0.01")))
 
 
+@pytest.mark.parametrize("job", [
+    JB.panel_revisions_job,
+], ids=lambda job: job.__name__)
+def test_jobs_deal_postings_by_volume(spark, monkeypatch, job):
+    size = spread.input_bytes(read_table(spark, data_dir("sf0.01"), "trans"))
+    monkeypatch.setattr(spread, "TASK_BYTES", size // 23)
+    monkeypatch.setattr(JB, "stage_table", lambda df, *_, **__: df)
+    assert f", {-(-size // (size // 23))})" in _plan(job(spark, data_dir("sf0.01")))
+
+
 def test_columns_are_described_without_a_row_per_value(spark):
     table = spark.createDataFrame([(1, "a"), (2, None)], "id long, name string")
     described = describe_columns("loan", table)
