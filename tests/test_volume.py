@@ -37,6 +37,7 @@ def test_more_postings_get_more_tasks(spark, monkeypatch, query):
 
 @pytest.mark.parametrize("job", [
     JB.panel_revisions_job,
+    JB.monthly_panel_job,
 ], ids=lambda job: job.__name__)
 def test_jobs_deal_postings_by_volume(spark, monkeypatch, job):
     size = spread.input_bytes(read_table(spark, data_dir("sf0.01"), "trans"))
