@@ -204,12 +204,13 @@ def _first_grams(percent: int, frequencies: Broadcast):
 
 
 def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sets of documents, cut into the fragments of the global order."""
+    """The sets of documents, cut into the fragments of the global order.  ``as_a`` and
+    ``as_b`` are handed on."""
     seen = set()
     edges = np.arange(1, 1 << FRAGMENT_BITS, dtype=np.uint64) << np.uint64(64 - FRAGMENT_BITS)
     for batch in in_parts(batches):
-        classes, numbers, parts = [], [], []
-        for text in batch["text"].to_pylist():
+        classes, numbers, parts, rows = [], [], [], []
+        for row, text in enumerate(batch["text"].to_pylist()):
             grams = gram_set(text)
             if not len(grams) or (own := _class_of(grams)) in seen:
                 continue
@@ -219,9 +220,12 @@ def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     classes.append(own)
                     numbers.append(number)
                     parts.append(part)
+                    rows.append(row)
+        rows = pa.array(rows, pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(classes, pa.int64()), pa.array(numbers, pa.int32()), _lists(parts)],
-            ["class", "fragment", "grams"])
+            [pa.array(classes, pa.int64()), pa.array(numbers, pa.int32()), _lists(parts),
+             batch["as_a"].take(rows), batch["as_b"].take(rows)],
+            ["class", "fragment", "grams", "as_a", "as_b"])
 
 
 def _may_link(percent: int):
@@ -249,19 +253,30 @@ def _side(df: DataFrame, end: str, *keys: str) -> DataFrame:
     return df.select(*keys, *[F.col(c).alias(f"{c}_{end}") for c in df.columns if c not in keys])
 
 
+def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs of classes that can be similar enough by their parities."""
+    parities = classes.select("class", "parities")
+    return pairs.join(_side(parities, "a"), "class_a").join(_side(parities, "b"), "class_b") \
+        .where(_may_overlap(percent)).drop("parities_a", "parities_b")
+
+
 def _linked(docs: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs of classes (``class_a``, ``class_b``, ``n_a``, ``n_b``) that are
     similar enough, by the sum of the overlaps of all fragments."""
     pairs = stored(pairs.distinct())
-    needed = pairs.select(F.col("class_a").alias("class")).union(pairs.select("class_b")).distinct()
-    texts = classes.join(needed, "class", "left_semi").select("row_key")
+    # A set moves only to the side of the pairs on which its class stands.
+    needed = pairs.select(F.col("class_a").alias("class"), F.lit(True).alias("first")) \
+        .union(pairs.select("class_b", F.lit(False))) \
+        .groupBy("class").agg(F.max("first").alias("as_a"), (~F.min("first")).alias("as_b"))
+    texts = classes.join(needed, "class").select("row_key", "as_a", "as_b")
     # A class has one row key, so this join repeats no text.  A semi-join would be
     # moved below the filter before it.
-    sets = stored(probably_in(docs, texts, "row_key").join(texts, "row_key").select("text")
-                  .mapInArrow(_fragments, "class long, fragment int, grams array<long>"))
+    sets = stored(probably_in(docs, texts, "row_key").join(texts, "row_key").select("text", "as_a", "as_b")
+                  .mapInArrow(_fragments, "class long, fragment int, grams array<long>, as_a boolean, as_b boolean"))
+    grams = ["class", "fragment", "grams"]
     # A set can be there twice when copies of a text lie in several tasks: hence the maximum.
-    overlap = pairs.join(_side(sets, "a", "fragment"), "class_a") \
-        .join(_side(sets, "b", "fragment"), ["class_b", "fragment"]) \
+    overlap = pairs.join(_side(sets.where("as_a").select(grams), "a", "fragment"), "class_a") \
+        .join(_side(sets.where("as_b").select(grams), "b", "fragment"), ["class_b", "fragment"]) \
         .groupBy("class_a", "class_b", "n_a", "n_b", "fragment") \
         .agg(F.max(F.size(F.array_intersect("grams_a", "grams_b"))).alias("shared")) \
         .groupBy("class_a", "class_b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
@@ -282,17 +297,18 @@ def _apart(shared: DataFrame, components: DataFrame) -> DataFrame:
     return members.join(largest, "gram")
 
 
-def _to_largest(apart: DataFrame, percent: int) -> DataFrame:
+def _to_largest(apart: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """For each class outside the largest component of its n-grams, the one pair with
-    a member of such a component that shares most n-grams."""
+    a member of such a component that shares most n-grams, if it can be similar enough."""
     any_member = F.min(F.struct(F.xxhash64("class").alias("draw"), "class", "n", "place")).alias("a")
     chosen = apart.where("component = largest").groupBy("gram").agg(any_member)
     pairs = apart.where("component <> largest").join(chosen, "gram").select(
         F.col("a.class").alias("class_a"), F.col("class").alias("class_b"), F.col("a.n").alias("n_a"),
         F.col("n").alias("n_b"), F.col("a.place").alias("place_a"), F.col("place").alias("place_b"))
-    return pairs.where(_may_link(percent)).groupBy("class_b", "n_b", "class_a", "n_a").count() \
+    closest = pairs.where(_may_link(percent)).groupBy("class_b", "n_b", "class_a", "n_a").count() \
         .groupBy("class_b", "n_b").agg(F.max(F.struct("count", "class_a", "n_a")).alias("closest")) \
         .select("closest.class_a", "class_b", "closest.n_a", "n_b")
+    return _possible(closest, classes, percent)
 
 
 def _between_components(apart: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -335,34 +351,32 @@ def ngram_components(docs: DataFrame, percent: int = 80) -> DataFrame:
     # One leader per n-gram and band of sizes, as similar sets have similar sizes.
     # Each class is compared with the one leader that shares most n-grams with it.
     classes = stored(profiles.groupBy("class").agg(F.min("row_key").alias("row_key"), F.first("parities").alias("parities")))
-    parities = classes.select("class", "parities")
     banded = shared.withColumn("band", F.floor(F.log(100 / min(percent, 99), F.col("n"))))
     leaders = banded.groupBy("gram", "band").agg(F.min(F.struct("class", "n", "place")).alias("leader"))
     led = banded.join(leaders, ["gram", "band"]).where("class <> leader.class").select(
         F.col("leader.class").alias("class_a"), F.col("class").alias("class_b"), F.col("leader.n").alias("n_a"),
         F.col("n").alias("n_b"), F.col("leader.place").alias("place_a"), F.col("place").alias("place_b"))
-    led = led.where(_may_link(percent)).groupBy("class_a", "class_b", "n_a", "n_b").count() \
-        .join(_side(parities, "a"), "class_a").join(_side(parities, "b"), "class_b") \
-        .where(_may_overlap(percent)).groupBy("class_b", "n_b") \
+    led = _possible(led.where(_may_link(percent)).groupBy("class_a", "class_b", "n_a", "n_b").count(), classes, percent) \
+        .groupBy("class_b", "n_b") \
         .agg(F.max(F.struct("count", "class_a", "n_a")).alias("closest")) \
         .select("closest.class_a", "class_b", "closest.n_a", "n_b")
-    links = stored(_linked(docs, classes, led, percent))
     # What leaders left apart: each class with the largest component near it, then one
     # pair of each two components, the closest by their parities, then all that remain.
-    shared = stored(_apart(shared, connected_components(links)))
-    links = links.unionByName(stored(_linked(docs, classes, _to_largest(shared, percent), percent)))
-    pairs = stored(_between_components(_apart(shared, connected_components(links)), classes, percent))
+    # Each time the components found so far stand for their links.
+    components = connected_components(_linked(docs, classes, led, percent))
+    shared = stored(_apart(shared, components))
+    components = connected_components(components.union(
+        _linked(docs, classes, _to_largest(shared, classes, percent), percent)))
+    pairs = stored(_between_components(_apart(shared, components), classes, percent))
     closest = pairs.groupBy("low", "high").agg(
         F.min(F.struct("apart", "class_a", "class_b", "n_a", "n_b")).alias("pair")) \
         .select("pair.class_a", "pair.class_b", "pair.n_a", "pair.n_b")
-    links = links.unionByName(stored(_linked(docs, classes, closest, percent)))
-    components = connected_components(links)
+    components = connected_components(components.union(_linked(docs, classes, closest, percent)))
     for end in ("low", "high"):      # a component is named after one of its classes
         pairs = pairs.join(components.select(F.col("node").alias(end), F.col("component").alias(f"{end}_now")), end, "left")
     apart = F.coalesce("low_now", "low") != F.coalesce("high_now", "high")
-    links = links.unionByName(_linked(docs, classes, pairs.where(apart).select("class_a", "class_b", "n_a", "n_b"), percent))
-
-    components = connected_components(links)
+    rest = pairs.where(apart).select("class_a", "class_b", "n_a", "n_b")
+    components = connected_components(components.union(_linked(docs, classes, rest, percent)))
     placed = profiles.join(components, profiles["class"] == components["node"], "left").select(
         "doc_id", "row_key", "n_shingles", F.coalesce("component", "class").alias("component"))
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.graph import connected_components
-from ledgerlens.llm.ngram_join import ngram_components, one_of_each
+from ledgerlens.llm.ngram_join import _to_largest, ngram_components, one_of_each
 
 
 def least_reachable(ids, links):
@@ -83,6 +83,13 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 6, 7, 9]
 
 
+def test_sets_too_different_by_parities_are_not_compared(spark):
+    apart = spark.createDataFrame([(1, 10, 100, 0, 10, 10), (1, 20, 100, 0, 20, 10), (1, 30, 100, 0, 30, 10)],
+                                  "gram long, class long, n int, place int, component long, largest long")
+    classes = spark.createDataFrame([(10, [0] * 8), (20, [0] * 8), (30, [-1] * 8)], "class long, parities array<long>")
+    assert [(r.class_a, r.class_b) for r in _to_largest(apart, classes, 80).collect()] == [(10, 20)]
+
+
 def test_empty_table(spark):
     assert joined(spark, []) == []
 
