@@ -6,8 +6,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.llm import graph
 from ledgerlens.llm.graph import connected_components
 from ledgerlens.llm.ngram_join import _to_largest, ngram_components, one_of_each
+from ledgerlens.llm.storage import stored
 
 
 def least_reachable(ids, links):
@@ -102,3 +104,11 @@ def test_components_of_long_chains(spark):
     linked = {i for a, b in links if a != b for i in (a, b)}
     assert {r.node: r.component for r in got.collect()} == {i: want[i] for i in linked}
     assert got.groupBy("node").count().where(F.col("count") > 1).count() == 0
+
+
+def test_components_that_are_stars_take_no_round(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(graph, "stored", lambda df: tables.append(df.columns) or stored(df))
+    links = spark.createDataFrame([(1, 5), (7, 1), (2, 3)], "x long, y long")
+    assert sorted(map(tuple, connected_components(links).collect())) == [(1, 1), (2, 2), (3, 2), (5, 1), (7, 1)]
+    assert len(tables) == 1
