@@ -204,13 +204,12 @@ def _first_grams(percent: int, frequencies: Broadcast):
 
 
 def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sets of documents, cut into the fragments of the global order.  ``as_a`` and
-    ``as_b`` are handed on."""
+    """The sets of documents, cut into the fragments of the global order."""
     seen = set()
     edges = np.arange(1, 1 << FRAGMENT_BITS, dtype=np.uint64) << np.uint64(64 - FRAGMENT_BITS)
     for batch in in_parts(batches):
-        classes, numbers, parts, rows = [], [], [], []
-        for row, text in enumerate(batch["text"].to_pylist()):
+        classes, numbers, parts = [], [], []
+        for text in batch["text"].to_pylist():
             grams = gram_set(text)
             if not len(grams) or (own := _class_of(grams)) in seen:
                 continue
@@ -220,12 +219,9 @@ def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     classes.append(own)
                     numbers.append(number)
                     parts.append(part)
-                    rows.append(row)
-        rows = pa.array(rows, pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(classes, pa.int64()), pa.array(numbers, pa.int32()), _lists(parts),
-             batch["as_a"].take(rows), batch["as_b"].take(rows)],
-            ["class", "fragment", "grams", "as_a", "as_b"])
+            [pa.array(classes, pa.int64()), pa.array(numbers, pa.int32()), _lists(parts)],
+            ["class", "fragment", "grams"])
 
 
 def _may_link(percent: int):
@@ -264,19 +260,19 @@ def _linked(docs: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int)
     """The pairs of classes (``class_a``, ``class_b``, ``n_a``, ``n_b``) that are
     similar enough, by the sum of the overlaps of all fragments."""
     pairs = stored(pairs.distinct())
-    # A set moves only to the side of the pairs on which its class stands.
-    needed = pairs.select(F.col("class_a").alias("class"), F.lit(True).alias("first")) \
-        .union(pairs.select("class_b", F.lit(False))) \
-        .groupBy("class").agg(F.max("first").alias("as_a"), (~F.min("first")).alias("as_b"))
-    texts = classes.join(needed, "class").select("row_key", "as_a", "as_b")
-    # A class has one row key, so this join repeats no text.  A semi-join would be
-    # moved below the filter before it.
-    sets = stored(probably_in(docs, texts, "row_key").join(texts, "row_key").select("text", "as_a", "as_b")
-                  .mapInArrow(_fragments, "class long, fragment int, grams array<long>, as_a boolean, as_b boolean"))
-    grams = ["class", "fragment", "grams"]
+
+    def sets(end: str) -> DataFrame:
+        """The sets that the pairs need on one side.  They are taken from the texts for
+        each side anew, as they are larger than all other tables together."""
+        needed = pairs.select(F.col(f"class_{end}").alias("class")).distinct()
+        texts = classes.join(needed, "class").select("row_key")
+        # A class has one row key, so this join repeats no text.  A semi-join would be
+        # moved below the filter before it.
+        return _side(probably_in(docs, texts, "row_key").join(texts, "row_key").select("text")
+                     .mapInArrow(_fragments, "class long, fragment int, grams array<long>"), end, "fragment")
+
     # A set can be there twice when copies of a text lie in several tasks: hence the maximum.
-    overlap = pairs.join(_side(sets.where("as_a").select(grams), "a", "fragment"), "class_a") \
-        .join(_side(sets.where("as_b").select(grams), "b", "fragment"), ["class_b", "fragment"]) \
+    overlap = pairs.join(sets("a"), "class_a").join(sets("b"), ["class_b", "fragment"]) \
         .groupBy("class_a", "class_b", "n_a", "n_b", "fragment") \
         .agg(F.max(F.size(F.array_intersect("grams_a", "grams_b"))).alias("shared")) \
         .groupBy("class_a", "class_b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))

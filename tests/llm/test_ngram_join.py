@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import graph
+from ledgerlens.llm import graph, ngram_join
 from ledgerlens.llm.graph import connected_components
 from ledgerlens.llm.ngram_join import _to_largest, ngram_components, one_of_each
 from ledgerlens.llm.storage import stored
@@ -112,3 +112,11 @@ def test_components_that_are_stars_take_no_round(spark, monkeypatch):
     links = spark.createDataFrame([(1, 5), (7, 1), (2, 3)], "x long, y long")
     assert sorted(map(tuple, connected_components(links).collect())) == [(1, 1), (2, 2), (3, 2), (5, 1), (7, 1)]
     assert len(tables) == 1
+
+
+def test_sets_are_not_stored(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(ngram_join, "stored", lambda df: tables.append(df.columns) or stored(df))
+    text = " ".join(f"word{i}" for i in range(60))
+    assert sorted(joined(spark, [(1, text), (2, text + " more"), (3, "another text")])) == [(1, 56, 1), (2, 57, 1), (3, 1, 3)]
+    assert tables and not any("grams" in columns for columns in tables)
