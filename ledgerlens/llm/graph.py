@@ -12,7 +12,7 @@ def _towards_least(edges: DataFrame) -> DataFrame:
     """Link every ``v`` of each ``u`` to the least node next to ``u``."""
     least = edges.groupBy("u").agg(F.min("v").alias("least")) \
         .select("u", F.least("u", "least").alias("least"))
-    return edges.join(least, "u")
+    return edges.join(least.hint("merge"), "u")
 
 
 def _edge(u: str, v: str) -> Column:
@@ -37,7 +37,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     larger neighbours are linked to a node's least neighbour, then smaller ones.
     Each round at least halves the distances, every step is an aggregation and
     a join that a node with very many links cannot hold up, and rounds are
-    stored, so none is repeated.
+    stored, so none is repeated.  No join is a broadcast, which the driver
+    would have to hold.
     """
     a, b = links.columns
     edges = stored(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
@@ -50,3 +51,18 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = stored(near.select(F.inline(F.array(_edge("v", "least"), _edge("u", "least")))).where("u <> v").distinct())
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+
+
+def merge_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``components`` after further ``links`` between nodes.  It has ``node`` and
+    ``component`` and lists every node once, also those without a link.
+
+    Only the components that links connect are searched, each as one node, so
+    what was found before isn't gone through again.
+    """
+    for end in links.columns:
+        of = components.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component"))
+        links = links.join(of.hint("merge"), end).drop(end)
+    joined = connected_components(links).select(F.col("node").alias("old"), F.col("component").alias("new"))
+    return stored(components.join(joined.hint("merge"), F.col("component") == F.col("old"), "left")
+                  .select("node", F.coalesce("new", "component").alias("component")))

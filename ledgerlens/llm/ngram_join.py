@@ -27,10 +27,10 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.graph import connected_components
+from ledgerlens.llm.graph import merge_components
 from ledgerlens.llm.storage import in_parts, probably_in, stored
 
 GRAM_WORDS = 5
@@ -208,20 +208,20 @@ def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen = set()
     edges = np.arange(1, 1 << FRAGMENT_BITS, dtype=np.uint64) << np.uint64(64 - FRAGMENT_BITS)
     for batch in in_parts(batches):
-        classes, numbers, parts = [], [], []
-        for text in batch["text"].to_pylist():
-            grams = gram_set(text)
-            if not len(grams) or (own := _class_of(grams)) in seen:
+        keys, numbers, parts = [], [], []
+        for key, text in zip(batch["row_key"].to_pylist(), batch["text"].to_pylist(), strict=True):
+            if key in seen:
                 continue
-            seen.add(own)
+            seen.add(key)
+            grams = gram_set(text)
             for number, part in enumerate(np.split(grams, np.searchsorted(grams, edges))):
                 if len(part):
-                    classes.append(own)
+                    keys.append(key)
                     numbers.append(number)
                     parts.append(part)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(classes, pa.int64()), pa.array(numbers, pa.int32()), _lists(parts)],
-            ["class", "fragment", "grams"])
+            [pa.array(keys, pa.int64()), pa.array(numbers, pa.int32()), _lists(parts)],
+            ["row_key", "fragment", "grams"])
 
 
 def _may_link(percent: int):
@@ -249,33 +249,34 @@ def _side(df: DataFrame, end: str, *keys: str) -> DataFrame:
     return df.select(*keys, *[F.col(c).alias(f"{c}_{end}") for c in df.columns if c not in keys])
 
 
+_PAIR = ["class_a", "class_b", "n_a", "n_b", "row_key_a", "row_key_b"]
+
+
 def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The pairs of classes that can be similar enough by their parities."""
-    parities = classes.select("class", "parities")
-    return pairs.join(_side(parities, "a"), "class_a").join(_side(parities, "b"), "class_b") \
+    """The pairs of classes that can be similar enough by their parities, with the
+    ``row_key`` of a text on either side."""
+    return pairs.join(_side(classes, "a").hint("merge"), "class_a").join(_side(classes, "b").hint("merge"), "class_b") \
         .where(_may_overlap(percent)).drop("parities_a", "parities_b")
 
 
-def _linked(docs: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs of classes (``class_a``, ``class_b``, ``n_a``, ``n_b``) that are
-    similar enough, by the sum of the overlaps of all fragments."""
+def _linked(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs of classes (``class_a``, ``class_b``, ``n_a``, ``n_b``, ``row_key_a``,
+    ``row_key_b``) that are similar enough, by the sum of the overlaps of all fragments."""
     pairs = stored(pairs.distinct())
-
-    def sets(end: str) -> DataFrame:
-        """The sets that the pairs need on one side.  They are taken from the texts for
-        each side anew, as they are larger than all other tables together."""
-        needed = pairs.select(F.col(f"class_{end}").alias("class")).distinct()
-        texts = classes.join(needed, "class").select("row_key")
-        # A class has one row key, so this join repeats no text.  A semi-join would be
-        # moved below the filter before it.
-        return _side(probably_in(docs, texts, "row_key").join(texts, "row_key").select("text")
-                     .mapInArrow(_fragments, "class long, fragment int, grams array<long>"), end, "fragment")
-
-    # A set can be there twice when copies of a text lie in several tasks: hence the maximum.
-    overlap = pairs.join(sets("a"), "class_a").join(sets("b"), ["class_b", "fragment"]) \
-        .groupBy("class_a", "class_b", "n_a", "n_b", "fragment") \
-        .agg(F.max(F.size(F.array_intersect("grams_a", "grams_b"))).alias("shared")) \
-        .groupBy("class_a", "class_b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
+    sides = F.array(*(F.struct(F.col(f"row_key_{end}").alias("row_key"), F.lit(end == "a").alias("left")) for end in "ab"))
+    ends = pairs.select("class_a", "class_b", "n_a", "n_b", F.inline(sides))
+    # Sets are larger than all other tables together, so they are taken from the texts anew.
+    sets = probably_in(docs, ends, "row_key").select("row_key", "text") \
+        .mapInArrow(_fragments, "row_key long, fragment int, grams array<long>")
+
+    def grams(left: bool) -> Column:
+        """One side's part of the set, which is there several times if its row is."""
+        return F.first(F.when(F.col("left") == left, F.col("grams")), ignorenulls=True)
+
+    pair = ["class_a", "class_b", "n_a", "n_b"]
+    overlap = ends.join(sets, "row_key").repartition("class_a", "class_b") \
+        .groupBy(*pair, "fragment").agg(F.size(F.array_intersect(grams(True), grams(False))).alias("shared")) \
+        .where("shared > 0").groupBy(pair).agg(F.sum("shared").alias("shared"))
     return overlap.where(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))) \
         .select("class_a", "class_b")
 
@@ -283,14 +284,14 @@ def _linked(docs: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int)
 def _apart(shared: DataFrame, components: DataFrame) -> DataFrame:
     """The rows of ``shared`` with their ``component`` and the ``largest`` component
     of those with the same n-gram, for n-grams that several components have."""
-    members = shared.join(components, shared["class"] == components["node"], "left") \
-        .select("gram", "class", "n", "place", F.coalesce(components["component"], "class").alias("component"))
+    members = shared.select("gram", "class", "n", "place").join(
+        components.withColumnRenamed("node", "class").hint("merge"), "class")
     sizes = members.groupBy("gram", "component").count()
     largest = sizes.groupBy("gram").agg(F.max(F.struct("count", "component"))["component"].alias("largest"),
                                         F.min("component").alias("x"), F.max("component").alias("y")) \
         .where("x < y").select("gram", "largest")
     # An n-gram that one component has can't bring another pair.
-    return members.join(largest, "gram")
+    return members.join(largest.hint("merge"), "gram")
 
 
 def _to_largest(apart: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -298,7 +299,7 @@ def _to_largest(apart: DataFrame, classes: DataFrame, percent: int) -> DataFrame
     a member of such a component that shares most n-grams, if it can be similar enough."""
     any_member = F.min(F.struct(F.xxhash64("class").alias("draw"), "class", "n", "place")).alias("a")
     chosen = apart.where("component = largest").groupBy("gram").agg(any_member)
-    pairs = apart.where("component <> largest").join(chosen, "gram").select(
+    pairs = apart.where("component <> largest").join(chosen.hint("merge"), "gram").select(
         F.col("a.class").alias("class_a"), F.col("class").alias("class_b"), F.col("a.n").alias("n_a"),
         F.col("n").alias("n_b"), F.col("a.place").alias("place_a"), F.col("place").alias("place_b"))
     closest = pairs.where(_may_link(percent)).groupBy("class_b", "n_b", "class_a", "n_a").count() \
@@ -311,12 +312,12 @@ def _between_components(apart: DataFrame, classes: DataFrame, percent: int) -> D
     """All pairs of classes that share an n-gram, may be similar enough and aren't
     connected yet.  Most classes with an n-gram are in one component; pairs
     within it are not looked at."""
-    members = stored(apart.join(classes.select("class", "parities"), "class"))
+    members = stored(apart.join(classes.hint("merge"), "class"))
     outside = members.where("component <> largest").drop("largest")
     new = (F.col("component_b") == F.col("largest_b")) | (F.col("component_a") < F.col("component_b"))
-    return _side(outside, "a", "gram").join(_side(members, "b", "gram"), "gram").where(
+    return _side(outside, "a", "gram").join(_side(members, "b", "gram").hint("merge"), "gram").where(
         (F.col("component_a") != F.col("component_b")) & new & _may_link(percent) & _may_overlap(percent)) \
-        .select("class_a", "class_b", "n_a", "n_b", F.least("component_a", "component_b").alias("low"),
+        .select(*_PAIR, F.least("component_a", "component_b").alias("low"),
                 F.greatest("component_a", "component_b").alias("high"), _apart_by_parities().alias("apart"))
 
 
@@ -349,38 +350,39 @@ def ngram_components(docs: DataFrame, percent: int = 80) -> DataFrame:
     classes = stored(profiles.groupBy("class").agg(F.min("row_key").alias("row_key"), F.first("parities").alias("parities")))
     banded = shared.withColumn("band", F.floor(F.log(100 / min(percent, 99), F.col("n"))))
     leaders = banded.groupBy("gram", "band").agg(F.min(F.struct("class", "n", "place")).alias("leader"))
-    led = banded.join(leaders, ["gram", "band"]).where("class <> leader.class").select(
+    led = banded.join(leaders.hint("merge"), ["gram", "band"]).where("class <> leader.class").select(
         F.col("leader.class").alias("class_a"), F.col("class").alias("class_b"), F.col("leader.n").alias("n_a"),
         F.col("n").alias("n_b"), F.col("leader.place").alias("place_a"), F.col("place").alias("place_b"))
     led = _possible(led.where(_may_link(percent)).groupBy("class_a", "class_b", "n_a", "n_b").count(), classes, percent) \
         .groupBy("class_b", "n_b") \
-        .agg(F.max(F.struct("count", "class_a", "n_a")).alias("closest")) \
-        .select("closest.class_a", "class_b", "closest.n_a", "n_b")
+        .agg(F.max(F.struct("count", "class_a", "n_a", "row_key_a", "row_key_b")).alias("closest")) \
+        .select("class_b", "n_b", "closest.*")
     # What leaders left apart: each class with the largest component near it, then one
     # pair of each two components, the closest by their parities, then all that remain.
-    # Each time the components found so far stand for their links.
-    components = connected_components(_linked(docs, classes, led, percent))
+    alone = classes.select(F.col("class").alias("node"), F.col("class").alias("component"))
+    components = merge_components(alone, _linked(docs, led.select(_PAIR), percent))
     shared = stored(_apart(shared, components))
-    components = connected_components(components.union(
-        _linked(docs, classes, _to_largest(shared, classes, percent), percent)))
+    components = merge_components(components, _linked(
+        docs, _to_largest(shared, classes, percent).select(_PAIR), percent))
     pairs = stored(_between_components(_apart(shared, components), classes, percent))
-    closest = pairs.groupBy("low", "high").agg(
-        F.min(F.struct("apart", "class_a", "class_b", "n_a", "n_b")).alias("pair")) \
-        .select("pair.class_a", "pair.class_b", "pair.n_a", "pair.n_b")
-    components = connected_components(components.union(_linked(docs, classes, closest, percent)))
-    for end in ("low", "high"):      # a component is named after one of its classes
-        pairs = pairs.join(components.select(F.col("node").alias(end), F.col("component").alias(f"{end}_now")), end, "left")
-    apart = F.coalesce("low_now", "low") != F.coalesce("high_now", "high")
-    rest = pairs.where(apart).select("class_a", "class_b", "n_a", "n_b")
-    components = connected_components(components.union(_linked(docs, classes, rest, percent)))
-    placed = profiles.join(components, profiles["class"] == components["node"], "left").select(
-        "doc_id", "row_key", "n_shingles", F.coalesce("component", "class").alias("component"))
+    closest = pairs.groupBy("low", "high").agg(F.min(F.struct("apart", *_PAIR)).alias("pair")).select("pair.*")
+    # Often nothing is left to compare.
+    if not pairs.isEmpty():
+        components = merge_components(components, _linked(docs, closest.select(_PAIR), percent))
+        for end in ("low", "high"):      # a component is named after one of its classes
+            now = components.select(F.col("node").alias(end), F.col("component").alias(f"{end}_now"))
+            pairs = pairs.join(now.hint("merge"), end)
+        rest = stored(pairs.where("low_now <> high_now").select(_PAIR))
+        if not rest.isEmpty():
+            components = merge_components(components, _linked(docs, rest, percent))
+    placed = profiles.join(components.withColumnRenamed("node", "class").hint("merge"), "class").select(
+        "doc_id", "row_key", "n_shingles", "component")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
     least = placed.groupBy("component").agg(F.min(place).alias("least"))
-    alone = F.col("n_shingles") == 0
-    return placed.join(least, "component").select(
-        "doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("least.doc_id")).alias("component_id"),
-        "row_key", (alone | (F.col("row_key") == F.col("least.row_key"))).alias("first"))
+    no_words = F.col("n_shingles") == 0
+    return placed.join(least.hint("merge"), "component").select(
+        "doc_id", "n_shingles", F.when(no_words, F.col("doc_id")).otherwise(F.col("least.doc_id")).alias("component_id"),
+        "row_key", (no_words | (F.col("row_key") == F.col("least.row_key"))).alias("first"))
 
 
 def one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:

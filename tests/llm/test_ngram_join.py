@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import graph, ngram_join
-from ledgerlens.llm.graph import connected_components
+from ledgerlens.llm.graph import connected_components, merge_components
 from ledgerlens.llm.ngram_join import _to_largest, ngram_components, one_of_each
 from ledgerlens.llm.storage import stored
 
@@ -120,3 +120,32 @@ def test_sets_are_not_stored(spark, monkeypatch):
     text = " ".join(f"word{i}" for i in range(60))
     assert sorted(joined(spark, [(1, text), (2, text + " more"), (3, "another text")])) == [(1, 56, 1), (2, 57, 1), (3, 1, 3)]
     assert tables and not any("grams" in columns for columns in tables)
+
+
+def test_merging_components(spark):
+    components = spark.createDataFrame([(1, 1), (2, 1), (3, 3), (4, 3), (5, 5), (6, 6), (7, 7)], "node long, component long")
+    links = spark.createDataFrame([(2, 4), (4, 5), (1, 2), (7, 6), (6, 7)], "x long, y long")
+    got = merge_components(components, links)
+    assert sorted(map(tuple, got.collect())) == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 1), (6, 6), (7, 6)]
+    assert sorted(map(tuple, merge_components(got, links.limit(0)).collect())) == sorted(map(tuple, got.collect()))
+
+
+def test_few_stages(spark):
+    """The driver keeps a record of each stage and its tasks, so a search must not run hundreds."""
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(80):         # near copies of four texts, each with a few words of its own
+        own = words[i % 4:] + words[:i % 4] if i % 2 else words[::-1]
+        texts.append(" ".join(w if rng.random() > 0.03 else f"x{rng.random()}" for w in own))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    context, group = spark.sparkContext, f"near duplicates {rng.random()}"
+    context.setJobGroup(group, "near duplicates")
+    try:
+        assert len({r.component_id for r in ngram_components(docs).collect()}) < 80
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds}
+    ran = [s for s in stages if (info := tracker.getStageInfo(s)) and info.numCompletedTasks]
+    assert len(ran) < 125
